@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC normalization (Spark has no built-in for it); Arrow-batched."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)
@@ -34,7 +35,7 @@ def _name_key(text):
     return key.casefold() or None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def name_key(texts: pd.Series) -> pd.Series:
     """Name for identity matching: NFC, trimmed, inner runs of spaces made one, case-folded."""
     return texts.map(_name_key)
