@@ -45,10 +45,18 @@ def counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
 
 
 def stamp(df: DataFrame, batch_id: str, at: dt.datetime | None = None) -> DataFrame:
-    """The three lineage columns, in landed order; ``df`` must be a file scan."""
-    return df.transform(lambda d: with_ingested_at(d, at)).transform(with_source_file).transform(
-        lambda d: with_batch_id(d, batch_id)
-    )
+    """The three lineage columns, in landed order.
+
+    ``df`` is either a file scan, or a record read that carries ``file_path``.
+    """
+    df = with_ingested_at(df, at)
+    if "file_path" in df.columns:
+        df = df.withColumnRenamed("file_path", "_source_file").select(
+            *[c for c in df.columns if c != "file_path"], "_source_file"
+        )
+    else:
+        df = with_source_file(df)
+    return with_batch_id(df, batch_id)
 
 
 def ingest_table(

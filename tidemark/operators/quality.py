@@ -195,12 +195,27 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def approx_column_distincts(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Exact rows and a HyperLogLog++ estimate of distinct non-null values per column.
 
-    ``rsd`` is the relative standard error of each estimate (default 1%).
+    Each row is unpivoted into (column, 64-bit hash of the value) pairs with
+    nulls dropped, and one sketch per column is built by a grouped aggregate,
+    so the plan stays narrow however many columns a table has. ``rsd`` is the
+    relative standard error of each estimate (default 1%).
     """
-    out = _profile(tables, lambda c: F.approx_count_distinct(c, rsd))
-    return out.select(
-        "table_name", "column_name", "rows", F.col("distinct_values").alias("distinct_estimate")
-    )
+    parts = []
+    for name in SOURCES:
+        df = tables[name]
+        pairs = F.array(
+            *[
+                F.struct(F.lit(f.name).alias("column_name"), F.when(F.col(f.name).isNotNull(), F.xxhash64(f.name)).alias("h"))
+                for f in df.schema.fields
+            ]
+        )
+        sketches = (
+            df.select(F.inline(pairs))
+            .groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("h", rsd).alias("distinct_estimate"))
+        )
+        parts.append(sketches.select(F.lit(name).alias("table_name"), "column_name", "rows", "distinct_estimate"))
+    return union_all(parts)
 
 
 def freshness_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -167,7 +167,7 @@ def write_sample_dataset(
 
     sizes = {**DEFAULT_ROWS, **(sizes or {})}
     at = _as_of(as_of)
-    n_cust = n_customers or sizes["customers"]
+    n_cust = n_customers or (DEFAULT_CUSTOMERS if sizes["customers"] == DEFAULT_ROWS["customers"] else sizes["customers"])
     out = []
     for name, gen in GENERATORS.items():
         kwargs = {"rows": sizes[name], "seed": seed, "as_of": at}

@@ -247,17 +247,31 @@ def lineage_batch_id(spark, root, batch_id: str | None = None):
 
 # -- synthetic sample tables ----------------------------------------------
 
+def sample_sizes(spark, root) -> dict[str, int]:
+    """Sample sizes matching the raw sources under ``root``, so generated volume
+    scales with the data the jobs run against."""
+    return {n: read_source(spark, root, n).count() for n in SOURCES}
+
+
+def _generate(spark, root, name):
+    sizes = sample_sizes(spark, root)
+    kwargs = {"rows": sizes[name], "as_of": SAMPLE_AS_OF}
+    if name != "customers":
+        kwargs["n_customers"] = sizes["customers"]
+    return synthetic.GENERATORS[name](spark, contracts(spark, root), **kwargs)
+
+
 def generate_customers(spark, root):
-    return synthetic.generate_customers(spark, contracts(spark, root), as_of=SAMPLE_AS_OF)
+    return _generate(spark, root, "customers")
 
 
 def generate_product_events(spark, root):
-    return synthetic.generate_product_events(spark, contracts(spark, root), as_of=SAMPLE_AS_OF)
+    return _generate(spark, root, "product_events")
 
 
 def generate_support_tickets(spark, root):
-    return synthetic.generate_support_tickets(spark, contracts(spark, root), as_of=SAMPLE_AS_OF)
+    return _generate(spark, root, "support_tickets")
 
 
 def generate_invoices(spark, root):
-    return synthetic.generate_invoices(spark, contracts(spark, root), as_of=SAMPLE_AS_OF)
+    return _generate(spark, root, "invoices")

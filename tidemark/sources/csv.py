@@ -122,9 +122,8 @@ def _records_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 def read_text_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per file: ``file_path`` (URI) and ``value`` (the whole text)."""
     return (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(path)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), "value")
     )
 
