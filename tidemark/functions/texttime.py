@@ -4,6 +4,10 @@ A text time is valid when it reads ``YYYY-MM-DD HH:MM:SS`` with an optional
 fraction of 1 to 6 digits, or the same with ``T`` in place of the space and a
 final ``Z``, and names a real calendar time. A fraction shorter than six
 digits is its leading digits (``.5`` is 500,000 microseconds).
+
+The shape is checked with one regular expression; Spark's string-to-timestamp
+cast then checks the calendar. A text without its own ``Z`` is given one, so
+the result is the same in every session time zone.
 """
 
 from __future__ import annotations
@@ -11,54 +15,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BODY = "([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:[.]([0-9]{1,6}))?"
-SPACE_FORM = f"^{_BODY.replace('[ T]', ' ')}$"
-ISO_FORM = f"^{_BODY.replace('[ T]', 'T')}Z$"
-DATE_FORM = "^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?"
+SPACE_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}$"
+ISO_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}Z$"
+TIME_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?: {_CLOCK}|T{_CLOCK}Z)$"
+DATE_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 MICROS_PER_DAY = 86_400_000_000
 
 
-def time_form(text: Column) -> Column:
-    """'space' or 'iso' for a valid text time, 'invalid' otherwise."""
-    ts = parse_time(text)
-    return (
-        F.when(ts.isNull(), F.lit("invalid"))
-        .when(text.rlike(ISO_FORM), F.lit("iso"))
-        .otherwise(F.lit("space"))
-    )
-
-
 def parse_time(text: Column) -> Column:
     """The UTC timestamp a text time names, or null when it is not valid."""
-    pattern = F.when(text.rlike(SPACE_FORM), F.lit(SPACE_FORM)).when(text.rlike(ISO_FORM), F.lit(ISO_FORM))
-    norm = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(norm, SPACE_FORM, i)
-
-    frac = F.rpad(F.coalesce(F.nullif(part(7), F.lit("")), F.lit("0")), 6, "0")
-    hours, mins, secs = part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int")
-    in_range = (hours < 24) & (mins < 60) & (secs < 60)
-    ts = F.try_make_timestamp(
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        part(3).try_cast("int"),
-        hours,
-        mins,
-        F.concat(part(6), F.lit("."), frac).try_cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(pattern.isNotNull() & in_range, ts)
+    utc_text = F.when(F.endswith(text, F.lit("Z")), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(TIME_FORM), utc_text.try_cast("timestamp"))
+
+
+def time_form(text: Column, parsed: Column | None = None) -> Column:
+    """'space' or 'iso' (T and Z) for a valid text time, 'invalid' otherwise."""
+    ts = parse_time(text) if parsed is None else parsed
+    return F.when(ts.isNull(), F.lit("invalid")).when(F.endswith(text, F.lit("Z")), F.lit("iso")).otherwise(F.lit("space"))
 
 
 def text_date(text: Column) -> Column:
     """The date a ``YYYY-MM-DD`` text names, or null unless it is a real date."""
-    y = F.regexp_extract(text, DATE_FORM, 1).try_cast("int")
-    m = F.regexp_extract(text, DATE_FORM, 2).try_cast("int")
-    d = F.regexp_extract(text, DATE_FORM, 3).try_cast("int")
-    midnight = F.try_make_timestamp(y, m, d, F.lit(0), F.lit(0), F.lit(0).try_cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(text.rlike(DATE_FORM), utc_date(midnight))
+    return F.when(text.rlike(DATE_FORM), text.try_cast("date"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -21,9 +21,11 @@ def events_once(events: DataFrame) -> DataFrame:
     """One row per event_id: contract columns of its earliest-landed copy, plus
     ``event_time`` (valid UTC time or null), ``event_date``, ``event_kind``
     (listed event type or null), ``first_landed_at`` and ``copies``."""
-    once = first_copy(events.select(*EVENT_COLUMNS, "landed_at"), "event_id")
-    t = parse_time(F.col("event_timestamp"))
-    return once.withColumn("event_time", t).withColumn("event_date", utc_date(F.col("event_time"))).withColumn(
+    # Parsed before the aggregate, so later filters and projections refer to
+    # the parsed column instead of re-evaluating the parse.
+    parsed = events.select(*EVENT_COLUMNS, parse_time(F.col("event_timestamp")).alias("event_time"), "landed_at")
+    once = first_copy(parsed, "event_id")
+    return once.withColumn("event_date", utc_date(F.col("event_time"))).withColumn(
         "event_kind", canonical_column("event_type")
     )
 
@@ -50,14 +52,15 @@ def customers_now(customers: DataFrame) -> DataFrame:
 
 def tickets_now(tickets: DataFrame) -> DataFrame:
     """Each ticket's current version with listed categories and parsed ``created``."""
-    cur = latest_version(tickets, "ticket_id")
+    parsed = tickets.withColumn("created", parse_time(F.col("created_at")))
+    cur = latest_version(parsed, "ticket_id")
     return cur.select(
         "ticket_id",
         "customer_id",
         canonical_column("priority").alias("priority"),
         canonical_column("status").alias("status"),
         canonical_column("category").alias("category"),
-        parse_time(F.col("created_at")).alias("created"),
+        "created",
         "resolution_hours",
         "versions",
         "first_landed_at",
@@ -68,11 +71,12 @@ def tickets_now(tickets: DataFrame) -> DataFrame:
 def invoices_now(invoices: DataFrame) -> DataFrame:
     """Each invoice's current version with listed status, parsed ``invoice_time`` and
     ``billable`` (amount neither null nor NaN)."""
-    cur = latest_version(invoices, "invoice_id")
+    parsed = invoices.withColumn("invoice_time", parse_time(F.col("invoice_date")))
+    cur = latest_version(parsed, "invoice_id")
     return cur.select(
         "invoice_id",
         "customer_id",
-        parse_time(F.col("invoice_date")).alias("invoice_time"),
+        "invoice_time",
         "amount",
         canonical_column("payment_status").alias("payment_status"),
         (F.col("amount").isNotNull() & ~F.isnan(F.col("amount"))).alias("billable"),

@@ -131,11 +131,9 @@ def events_dedup(events: DataFrame) -> DataFrame:
 
 def business_time_parse(events: DataFrame) -> DataFrame:
     """Every event row with its parsed UTC time and the form its text was in."""
-    return events.select(
-        "event_id",
-        "landed_at",
-        parse_time(F.col("event_timestamp")).alias("event_time"),
-        time_form(F.col("event_timestamp")).alias("time_form"),
+    parsed = events.select("event_id", "landed_at", "event_timestamp", parse_time(F.col("event_timestamp")).alias("event_time"))
+    return parsed.select(
+        "event_id", "landed_at", "event_time", time_form(F.col("event_timestamp"), F.col("event_time")).alias("time_form")
     )
 
 
