@@ -11,6 +11,7 @@ from tidemark.functions.categories import canonical_column
 from tidemark.functions.cleaning import clean_email, name_key
 from tidemark.operators.prepared import amount_sum, customers_now, events_once, invoices_now, tickets_now
 from tidemark.operators.versions import latest_version
+from tidemark.sources.checkpoint import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -96,16 +97,6 @@ def identity_links(customers: DataFrame) -> DataFrame:
     return email.unionByName(name)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None:
-            raise RuntimeError("set spark.checkpoint.dir (a shared folder) to cut lineage between iterations")
-        spark.sparkContext.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(ids: DataFrame, links: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Label every id with the smallest id of its connected component.
 
@@ -124,7 +115,7 @@ def connected_components(ids: DataFrame, links: DataFrame, max_iterations: int =
             labels.join(proposed, "customer_id", "left")
             .select("customer_id", F.least("label", F.coalesce("ll", "label")).alias("label"), (F.col("ll") < F.col("label")).alias("_moved"))
         )
-        new = _checkpoint(new)
+        new = checkpointed(new)
         moved = new.where(F.col("_moved")).count()
         labels = new.drop("_moved")
         log.info("connected components round=%d moved=%d", i + 1, moved)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.lineage import relative_path, with_batch_id, with_ingested_at
 from tidemark.sources.csv import parse_records, read_csv_records, read_text_files
+from tidemark.sources.checkpoint import checkpointed
 from tidemark.sources.tables import replace_table
 
 REASONS = ("field_count", "bad_value", "null_key")
@@ -60,7 +61,7 @@ def land_validated(
     result instead of the raw files.
     """
     v = validate_records(read_csv_records(spark, path), schema)
-    v = _reliable_checkpoint(v)
+    v = checkpointed(v)
     clean = v.where(F.col("status") == "clean").select(
         "row.*", F.col("file_path").alias("_source_file")
     )
@@ -77,16 +78,6 @@ def land_validated(
     return int(by.get("clean", 0)), int(by.get("quarantined", 0))
 
 
-def _reliable_checkpoint(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if configured is None:
-            raise RuntimeError("set spark.checkpoint.dir (a shared folder) before landing validated records")
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
-
-
 def file_line_stats(spark: SparkSession, path) -> DataFrame:
     """Per file: physical lines and empty lines after the first line.
 

@@ -251,3 +251,12 @@ def stratified_event_sample(events: DataFrame, fraction: float = 0.01, seed: int
     ev = events_once(events)
     u = F.pmod(F.xxhash64(F.col("event_id"), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return ev.where(u < fraction).select("event_id", "customer_id", F.col("event_kind").alias("event_type"))
+
+
+def approx_top_customers(events: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Customers with at least ``share`` of the event rows (repeats included), found with
+    bounded-memory summaries in one pass; counts are estimates within N/(k+1)."""
+    from tidemark.operators.sketches import heavy_hitters
+
+    hits = heavy_hitters(events.select("customer_id"), share, k)
+    return hits.select(F.col("key").alias("customer_id"), F.col("estimate").cast("long").alias("rows_estimate"))

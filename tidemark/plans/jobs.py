@@ -275,3 +275,36 @@ def generate_support_tickets(spark, root):
 
 def generate_invoices(spark, root):
     return _generate(spark, root, "invoices")
+
+
+# -- sketches and models ---------------------------------------------------
+
+def approx_top_customers(spark, root):
+    return usage.approx_top_customers(_src(spark, root, "product_events"))
+
+
+def churn_risk_model(spark, root, model_path: str | None = None):
+    """Scores of every customer; the model is written to ``model_path`` when given."""
+    from tidemark.operators import models
+
+    s = sources(spark, root)
+    scores, auc = models.churn_risk_model(
+        s["customers"], s["product_events"], s["support_tickets"], s["invoices"], model_path=model_path
+    )
+    import logging
+
+    logging.getLogger(__name__).info("churn model holdout AUC=%.4f", auc)
+    return scores
+
+
+def customer_usage_segments(spark, root):
+    from tidemark.operators import models
+
+    s = sources(spark, root)
+    return models.customer_usage_segments(s["customers"], s["product_events"], s["support_tickets"], s["invoices"])
+
+
+def event_volume_forecast(spark, root):
+    from tidemark.operators import models
+
+    return models.event_volume_forecast(_src(spark, root, "product_events"))
