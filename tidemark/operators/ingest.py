@@ -83,8 +83,9 @@ def ingest_table(
         df, obs = counted(df)
         replace_table(df, output_path, format=format)
         rows = int(obs.get["rows"])
-    except Exception:
+    except Exception as exc:
         log.exception("ingest failed table=%s batch_id=%s", name, batch_id)
+        exc.add_note(f"ingest failed for table={name} batch_id={batch_id}")
         raise
     log.info("ingest done table=%s batch_id=%s rows=%d path=%s", name, batch_id, rows, output_path)
     return LoadResult(name, batch_id, rows, output_path)
