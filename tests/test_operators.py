@@ -13,7 +13,7 @@ from tidemark.contracts import DEFAULT_CONTRACT_DDL, contracts_from_table
 from tidemark.operators import audit, synthetic
 from tidemark.operators.customers import connected_components
 from tidemark.operators.records import quarantine_split
-from tidemark.operators.sequences import running_sum, sessionize
+from tidemark.operators.sequences import running_sum, sessionize, sessions
 from tidemark.operators.sketches import heavy_hitters
 from tidemark.sources.tables import read_source, replace_table
 
@@ -125,6 +125,11 @@ def test_sessionize_matches_sequential_rule(spark):
             want[(cust, start)] += 1
             prev = t
     assert got == want
+    by_session = Counter()
+    for (cust, start), n in want.items():
+        by_session[(cust, start)] = n
+    got_sessions = {(r.customer_id, r.session_start): r.events for r in sessions(df, "customer_id", "ts", 1800, 3600).collect()}
+    assert got_sessions == dict(by_session)
 
 
 def test_running_sum_matches_sequential(spark):

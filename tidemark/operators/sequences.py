@@ -46,6 +46,34 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_second
     )
 
 
+def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
+    """Sessions per key: (key, session_start, session_end, events).
+
+    Rows of a key sorted by ``ts`` stay in one session while each gap to the
+    previous row is at most ``gap_seconds``; equal times always share one.
+    Sessions are first cut inside each (key, time bucket), which bounds the
+    rows any window task sorts. The resulting local sessions, at most a few
+    per key and bucket, are then stitched per key when the gap between one's
+    end and the next one's start is small enough.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    b = df.select(key, ts, time_bucket(F.col(ts), bucket_seconds).alias("_b"))
+    w_in = Window.partitionBy(key, "_b").orderBy(ts)
+    prev = F.lag(ts).over(w_in)
+    b = b.withColumn("_start", F.when(prev.isNull() | (F.col(ts) > prev + gap), 1).otherwise(0))
+    b = b.withColumn("_local", F.sum("_start").over(w_in))
+    local = b.groupBy(key, "_b", "_local").agg(
+        F.min(ts).alias("_ls"), F.max(ts).alias("_le"), F.count(F.lit(1)).alias("_n")
+    )
+    w_k = Window.partitionBy(key).orderBy("_ls")
+    prev_end = F.lag("_le").over(w_k)
+    local = local.withColumn("_new", F.when(prev_end.isNull() | (F.col("_ls") > prev_end + gap), 1).otherwise(0))
+    local = local.withColumn("_sid", F.sum("_new").over(w_k.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return local.groupBy(key, "_sid").agg(
+        F.min("_ls").alias("session_start"), F.max("_le").alias("session_end"), F.sum("_n").cast("long").alias("events")
+    ).drop("_sid")
+
+
 def running_sum(
     df: DataFrame, key: str, order: list[str], value: Column, out: str, bucket: Column
 ) -> DataFrame:

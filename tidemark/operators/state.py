@@ -142,7 +142,9 @@ def write_events_by_day(events: DataFrame, path: str) -> str:
     replacing only the dates present in this write."""
     once = events_once(events)
     out = once.select(*EVENT_COLUMNS, "first_landed_at", "event_date")
-    return replace_partitions(out.repartition("event_date"), path, ["event_date"])
+    # No repartition by date: a date may be far larger than a task, so each task
+    # writes its share of every date it holds, one date at a time.
+    return replace_partitions(out.sortWithinPartitions("event_date"), path, ["event_date"])
 
 
 def events_by_day_summary(written: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.categories import ALLOWED
 from tidemark.functions.texttime import utc_month
 from tidemark.operators.prepared import customers_now, events_once
-from tidemark.operators.sequences import sessionize
+from tidemark.operators.sequences import sessions
 
 EVENT_TYPES = ALLOWED["product_events"]["event_type"]
 
@@ -16,11 +16,7 @@ EVENT_TYPES = ALLOWED["product_events"]["event_type"]
 def customer_sessions(events: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
     """Sessions per customer: a gap of more than ``gap_minutes`` starts a new one."""
     ev = events_once(events).where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
-    ev = ev.select("customer_id", "event_time")
-    s = sessionize(ev, "customer_id", "event_time", gap_minutes * 60, bucket_seconds)
-    return s.groupBy("customer_id", "session_start").agg(
-        F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("events")
-    )
+    return sessions(ev.select("customer_id", "event_time"), "customer_id", "event_time", gap_minutes * 60, bucket_seconds)
 
 
 def customer_usage_summary(events: DataFrame) -> DataFrame:
