@@ -208,7 +208,7 @@ def ticket_state_stream(
     rows = file_stream(spark, source, schema, max_files_per_trigger)
     snaps = rows.select(
         "ticket_id",
-        "customer_id",
+        F.col("customer_id").cast("long").alias("customer_id"),
         canonical_column("priority").alias("priority"),
         canonical_column("status").alias("status"),
         canonical_column("category").alias("category"),
