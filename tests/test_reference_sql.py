@@ -67,3 +67,17 @@ def test_job_matches_reference_sql(spark, duck, scale, name):
     assert _close(got, want), (
         f"{name}: only in Spark {list((got - want).items())[:5]}; only in SQL {list((want - got).items())[:5]}"
     )
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["receivables_aging", "snapshot_diff", "daily_active_customers", "late_arrival_report", "ticket_backlog_daily",
+     "monthly_active_customers", "retention_cohorts"],
+)
+def test_job_independent_of_session_zone(spark, duck, scale, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = _bag(getattr(jobs, name)(spark, scale).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert _close(got, _bag(duck.execute(REFERENCE_SQL[name]).fetchall()))

@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.texttime import utc_instant
+
 
 def new_batch_id() -> str:
     """A fresh run id (UUID4), made once per run and shared by all its tables."""
@@ -20,7 +22,7 @@ def with_ingested_at(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     ``current_timestamp()`` is fixed once per query by the optimizer, so all
     rows of a write share it; it is never a per-row or per-partition time.
     """
-    value = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    value = utc_instant(at) if at is not None else F.current_timestamp()
     return df.withColumn("_ingested_at", value)
 
 

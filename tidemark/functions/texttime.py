@@ -54,3 +54,16 @@ def utc_month(ts: Column) -> Column:
 def date_start_utc(d: Column) -> Column:
     """The UTC midnight starting a date, as a timestamp."""
     return F.timestamp_micros(F.unix_date(d).cast("long") * F.lit(MICROS_PER_DAY))
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal for a Python datetime; a naive one is read as UTC.
+
+    Built from epoch microseconds, so it does not depend on the session zone.
+    """
+    import datetime as dt
+
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((value - epoch) // dt.timedelta(microseconds=1)))

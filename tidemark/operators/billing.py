@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.texttime import MICROS_PER_DAY, utc_month
+from tidemark.functions.texttime import MICROS_PER_DAY, utc_instant, utc_month
 from tidemark.operators.prepared import amount_sum, customers_now, invoices_now, paid
 from tidemark.operators.sequences import running_sum
 
@@ -36,7 +36,7 @@ def revenue_by_plan_country(invoices: DataFrame, customers: DataFrame) -> DataFr
 def receivables_aging(invoices: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Pending invoices by age bucket as of ``as_of``: 0-30, 31-60, 61-90, 91+, future, unknown."""
     cur = invoices_now(invoices).where(F.col("payment_status") == "Pending")
-    as_of_us = F.unix_micros(F.lit(as_of).cast("timestamp"))
+    as_of_us = F.unix_micros(utc_instant(as_of))
     age = F.floor((as_of_us - F.unix_micros("invoice_time")) / F.lit(MICROS_PER_DAY))
     bucket = (
         F.when(F.col("invoice_time").isNull(), F.lit("unknown"))

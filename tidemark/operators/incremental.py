@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tidemark.operators.ingest import stamp
 from tidemark.sources import fs
 from tidemark.sources.csv import read_csv
+from tidemark.functions.texttime import utc_instant
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def arrived_files(spark: SparkSession, source: str, arrived_before: dt.datetime
         .select(F.col("path").alias("file"), F.col("modificationTime").alias("mtime"))
     )
     if arrived_before is not None:
-        listing = listing.where(F.col("mtime") <= F.lit(arrived_before))
+        listing = listing.where(F.col("mtime") <= utc_instant(arrived_before))
     return listing.select("file")
 
 

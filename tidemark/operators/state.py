@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.categories import canonical_column
 from tidemark.functions.cleaning import clean_email, clean_name
-from tidemark.functions.texttime import parse_time, text_date, time_form
+from tidemark.functions.texttime import parse_time, text_date, time_form, utc_instant
 from tidemark.operators.prepared import EVENT_COLUMNS, events_once, invoices_now, tickets_now
 from tidemark.operators.versions import first_copy
 from tidemark.sources.tables import replace_partitions
@@ -164,7 +164,7 @@ def snapshot_diff(customers: DataFrame, cutoff: dt.datetime) -> DataFrame:
         others = [c for c in CUSTOMER_COLUMNS if c != "customer_id"]
         return df.groupBy("customer_id").agg(F.max_by(F.struct(*others), "landed_at").alias("v"))
 
-    a = snapshot(customers.where(F.col("landed_at") < F.lit(cutoff))).withColumnRenamed("v", "a")
+    a = snapshot(customers.where(F.col("landed_at") < utc_instant(cutoff))).withColumnRenamed("v", "a")
     b = snapshot(customers).withColumnRenamed("v", "b")
     joined = a.join(b, "customer_id", "full")
     diffs = F.array_sort(

@@ -12,8 +12,8 @@ from tidemark.functions.lineage import new_batch_id, with_batch_id, with_ingeste
 from tidemark.operators import billing, customers, quality, state, support, synthetic, usage
 from tidemark.sources.tables import read_source
 
-# Fixed reference times of the jobs: the receivables date, the snapshot
-# boundary of the customer diff, and the clock of the sample generators.
+# Fixed reference times of the jobs, in UTC: the receivables date, the
+# snapshot boundary of the customer diff, and the clock of the sample generators.
 RECEIVABLES_AS_OF = dt.datetime(2027, 1, 1)
 SNAPSHOT_CUTOFF = dt.datetime(2026, 10, 1)
 SAMPLE_AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0)
