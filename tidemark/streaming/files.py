@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,18 +80,23 @@ DEDUP_STATE = "first_arrival_us long"
 
 
 def _first_copies(schema_names: list[str], retention_us: int):
+    columns = schema_names + ["_source_file", "_arrived_us"]
+
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
         if state.exists:
             return
-        first = pdf.sort_values(["_arrived_us", "_source_file"], kind="stable").iloc[[0]]
-        arrived_us = int(first["_arrived_us"].iloc[0])
+        parts = list(pdfs)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(pdf) > 1:
+            order = np.lexsort((pdf["_source_file"].to_numpy(), pdf["_arrived_us"].to_numpy()))
+            pdf = pdf.iloc[order[:1]]
+        arrived_us = int(pdf["_arrived_us"].iat[0])
         state.update((arrived_us,))
         state.setTimeoutTimestamp((arrived_us + retention_us) // 1000)
-        yield first[schema_names + ["_source_file", "_arrived_us"]]
+        yield pdf[columns]
 
     return fn
 
