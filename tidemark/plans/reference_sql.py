@@ -419,6 +419,26 @@ j AS (SELECT coalesce(a.customer_id, b.customer_id) AS customer_id,
 SELECT customer_id, change, CASE WHEN change = 'changed' THEN diffs ELSE [] END AS changed_columns
 FROM j WHERE change <> 'changed' OR len(diffs) > 0"""
 
+CUSTOMER_HISTORY_SCD2_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT customer_id,
+         nfc_normalize(trim(customer_name)) AS customer_name,
+         CASE WHEN regexp_full_match(lower(trim(email)), '[^@]+@[^@]+') THEN lower(trim(email)) END AS email,
+         {_canon('industry')} AS industry, {_canon('company_size')} AS company_size, {_canon('country')} AS country,
+         {_date('signup_date')} AS signup_date, {_canon('plan_type')} AS plan_type, is_active,
+         {_utc('landed_at')} AS landed_at
+  FROM customers),
+v AS (
+  SELECT *, lag(struct_pack(customer_name, email, industry, company_size, country, signup_date, plan_type, is_active))
+              OVER (PARTITION BY customer_id ORDER BY landed_at) AS prev
+  FROM c)
+SELECT customer_id, customer_name, email, industry, company_size, country, signup_date, plan_type, is_active,
+       landed_at AS valid_from, lead(landed_at) OVER (PARTITION BY customer_id ORDER BY landed_at) AS valid_to,
+       lead(landed_at) OVER (PARTITION BY customer_id ORDER BY landed_at) IS NULL AS is_current
+FROM v
+WHERE prev IS NULL
+   OR prev IS DISTINCT FROM struct_pack(customer_name, email, industry, company_size, country, signup_date, plan_type, is_active)"""
+
 REFERENCE_SQL = {
     "null_key_report": NULL_KEY_REPORT_SQL,
     "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
@@ -458,4 +478,5 @@ REFERENCE_SQL = {
     "retention_cohorts": RETENTION_COHORTS_SQL,
     "daily_event_anomalies": DAILY_EVENT_ANOMALIES_SQL,
     "snapshot_diff": SNAPSHOT_DIFF_SQL,
+    "customer_history_scd2": CUSTOMER_HISTORY_SCD2_SQL,
 }
