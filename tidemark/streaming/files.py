@@ -76,49 +76,65 @@ def ingest_stream(
     )
 
 
-DEDUP_STATE = "first_arrival_us long"
+DEDUP_STATE = "ids array<long>, first_us array<long>"
 
 
-def _first_copies(schema_names: list[str], retention_us: int):
+def _first_copies(schema_names: list[str], key: str, retention_us: int):
     columns = schema_names + ["_source_file", "_arrived_us"]
 
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
+    def fn(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            return
-        parts = list(pdfs)
-        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(pdf) > 1:
-            order = np.lexsort((pdf["_source_file"].to_numpy(), pdf["_arrived_us"].to_numpy()))
-            pdf = pdf.iloc[order[:1]]
-        arrived_us = int(pdf["_arrived_us"].iat[0])
-        state.update((arrived_us,))
-        state.setTimeoutTimestamp((arrived_us + retention_us) // 1000)
-        yield pdf[columns]
+            ids, first_us = (np.asarray(x, dtype="int64") for x in state.get)
+        else:
+            ids, first_us = np.empty(0, "int64"), np.empty(0, "int64")
+        horizon_us = state.getCurrentWatermarkMs() * 1000 - retention_us
+        keep = first_us >= horizon_us
+        ids, first_us = ids[keep], first_us[keep]
+        if not state.hasTimedOut:
+            parts = list(pdfs)
+            if parts:
+                pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+                pdf = pdf.sort_values(["_arrived_us", "_source_file"], kind="stable").drop_duplicates(key)
+                new = pdf[~pdf[key].isin(ids)]
+                if len(new):
+                    yield new[columns]
+                    ids = np.concatenate([ids, new[key].to_numpy("int64")])
+                    first_us = np.concatenate([first_us, new["_arrived_us"].to_numpy("int64")])
+        if len(ids):
+            state.update((ids.tolist(), first_us.tolist()))
+            state.setTimeoutTimestamp(int((first_us.min() + retention_us) // 1000) + 1)
+        else:
+            state.remove()
 
     return fn
 
 
 def dedup_stream(
-    rows: DataFrame, schema: StructType, key: str, retention: str = "7 days", retention_us: int = 7 * 86_400_000_000
+    rows: DataFrame,
+    schema: StructType,
+    key: str,
+    retention: str = "7 days",
+    retention_us: int = 7 * 86_400_000_000,
+    buckets: int = 512,
 ) -> DataFrame:
     """Drop repeated and re-delivered rows of a file stream by ``key``.
 
     The earliest-arriving copy of a key is emitted once; the key is then
-    remembered until ``retention`` of arrival time has passed (the watermark),
-    after which its state is purged. Only a copy arriving later than that can
-    appear again.
+    remembered until ``retention`` of arrival time has passed the watermark,
+    after which it is purged. Only a copy arriving later than that can appear
+    again. State is kept per hash bucket of the key (the ids seen and their
+    first arrival), so each call handles a bucket's new rows at once; choose
+    ``buckets`` so that one bucket's retained ids stay small.
     """
     names = schema.fieldNames()
     out_schema = StructType([f for f in _nullable(schema).fields]).add("_source_file", "string").add("_arrived_us", "long")
     return (
         rows.withColumn("_arrived_us", F.unix_micros("_arrived_at"))
+        .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
         .withWatermark("_arrived_at", retention)
-        .groupBy(key)
+        .groupBy("_bucket")
         .applyInPandasWithState(
-            _first_copies(names, retention_us), out_schema, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+            _first_copies(names, key, retention_us), out_schema, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
 
