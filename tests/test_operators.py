@@ -193,3 +193,27 @@ def test_default_contracts_match_declared(spark, contracts):
     assert {n: s.simpleString() for n, s in default_contracts().items()} == {
         n: contracts[n].simpleString() for n in DEFAULT_CONTRACT_DDL
     }
+
+
+def test_change_points_match_sequential(spark):
+    from tidemark.operators.sequences import change_points
+
+    rng = random.Random(9)
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for k in (1, 2, 3):
+        t = base
+        for _ in range(300 if k == 1 else 20):
+            t += dt.timedelta(minutes=rng.choice([1, 7, 45, 200, 3000]))
+            rows.append((k, t, rng.choice(["a", "b", None]), rng.choice([1, 2])))
+    df = spark.createDataFrame(rows, "k long, t timestamp, x string, y int")
+    got = {(r.k, r.t, r.valid_to) for r in change_points(df, "k", "t", ["x", "y"], bucket_seconds=3600).collect()}
+    want = set()
+    for k in (1, 2, 3):
+        kept, prev = [], object()
+        for _, t, x, y in sorted(r for r in rows if r[0] == k):
+            if (x, y) != prev:
+                kept.append(t)
+            prev = (x, y)
+        want |= {(k, t, nxt) for t, nxt in zip(kept, kept[1:] + [None])}
+    assert got == want

@@ -93,3 +93,37 @@ def running_sum(
         .withColumn(out, F.col("_before") + F.col("_local"))
         .drop("_b", "_v", "_local", "_before")
     )
+
+
+def change_points(df: DataFrame, key: str, ts: str, cols: list[str], bucket_seconds: int = 30 * 86400) -> DataFrame:
+    """Rows of each key whose ``cols`` differ from the key's previous row (by ``ts``),
+    with ``valid_to`` = the ``ts`` of the key's next kept row (null for the last).
+
+    ``ts`` must be unique within a key. Rows are compared inside (key, time
+    bucket) partitions; the first row of a bucket is compared with the last
+    row of the key's previous bucket, taken from a per-bucket summary, so a key
+    with very many rows is spread over many tasks.
+    """
+    state = F.struct(*cols)
+    b = df.withColumn("_b", time_bucket(F.col(ts), bucket_seconds)).withColumn("_s", state)
+    w_in = Window.partitionBy(key, "_b").orderBy(ts)
+    b = b.withColumn("_prev", F.lag("_s").over(w_in)).withColumn("_first", F.row_number().over(w_in) == 1)
+
+    w_b = Window.partitionBy(key).orderBy("_b")
+    last = b.groupBy(key, "_b").agg(F.max_by("_s", F.col(ts)).alias("_last"))
+    last = last.withColumn("_prev_last", F.lag("_last").over(w_b)).select(key, "_b", "_prev_last")
+    b = b.join(last, [key, "_b"])
+    prev = F.when(F.col("_first"), F.col("_prev_last")).otherwise(F.col("_prev"))
+    kept = b.where(prev.isNull() | ~F.col("_s").eqNullSafe(prev)).drop("_prev", "_first", "_prev_last")
+
+    next_in = F.lead(ts).over(w_in)
+    kept = kept.withColumn("_next", next_in)
+    firsts = kept.groupBy(key, "_b").agg(F.min(ts).alias("_bfirst"))
+    firsts = firsts.withColumn(
+        "_next_bucket_first", F.first("_bfirst").over(w_b.rowsBetween(1, Window.unboundedFollowing))
+    ).select(key, "_b", "_next_bucket_first")
+    return (
+        kept.join(firsts, [key, "_b"])
+        .withColumn("valid_to", F.coalesce(F.col("_next"), F.col("_next_bucket_first")))
+        .drop("_b", "_s", "_next", "_next_bucket_first")
+    )

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.categories import canonical_column
 from tidemark.functions.cleaning import clean_email, clean_name
 from tidemark.functions.texttime import parse_time, text_date, time_form, utc_instant
 from tidemark.operators.prepared import EVENT_COLUMNS, events_once, invoices_now, tickets_now
+from tidemark.operators.sequences import change_points
 from tidemark.operators.versions import first_copy
 from tidemark.sources.tables import replace_partitions
 
@@ -76,19 +77,13 @@ def customer_history_scd2(customers: DataFrame) -> DataFrame:
     """Every distinct cleaned version of each customer with ``valid_from`` / ``valid_to``.
 
     A row equal to the customer's previous version adds no version; copies
-    landed together count once.
+    landed together count once. Work is spread over (customer, month) buckets,
+    so a customer with very many versions does not land in one task.
     """
     cleaned = clean_customers(customers).dropDuplicates(["customer_id", "landed_at"])
-    w = Window.partitionBy("customer_id").orderBy("landed_at")
-    same_as_prev = F.lit(True)
-    for c in CLEAN_COLUMNS:
-        same_as_prev = same_as_prev & F.col(c).eqNullSafe(F.lag(c).over(w))
-    changed = cleaned.withColumn("_same", F.coalesce(same_as_prev, F.lit(False)) & F.lag("landed_at").over(w).isNotNull())
-    versions = changed.where(~F.col("_same")).drop("_same")
+    versions = change_points(cleaned, "customer_id", "landed_at", CLEAN_COLUMNS)
     return versions.select(
-        *CUSTOMER_COLUMNS,
-        F.col("landed_at").alias("valid_from"),
-        F.lead("landed_at").over(w).alias("valid_to"),
+        *CUSTOMER_COLUMNS, F.col("landed_at").alias("valid_from"), "valid_to"
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
