@@ -284,16 +284,22 @@ def approx_top_customers(spark, root):
 
 
 def churn_risk_model(spark, root, model_path: str | None = None):
-    """Scores of every customer; the model is written to ``model_path`` when given."""
+    """Scores of every customer. With ``model_path`` the trained model is saved
+    there and its holdout area under the ROC curve beside it, in
+    ``<model_path>.metrics.json``."""
+    import json
+    import logging
+
     from tidemark.operators import models
+    from tidemark.sources import fs
 
     s = sources(spark, root)
     scores, auc = models.churn_risk_model(
         s["customers"], s["product_events"], s["support_tickets"], s["invoices"], model_path=model_path
     )
-    import logging
-
     logging.getLogger(__name__).info("churn model holdout AUC=%.4f", auc)
+    if model_path:
+        fs.write_text(spark, f"{model_path.rstrip('/')}.metrics.json", json.dumps({"holdout_auc": auc}))
     return scores
 
 
