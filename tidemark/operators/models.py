@@ -92,6 +92,7 @@ def churn_risk_model(
     invoices: DataFrame,
     seed: int = 42,
     model_path: str | None = None,
+    rounds: int = 20,
 ) -> tuple[DataFrame, float]:
     """Train a gradient-boosted classifier of current inactivity and score every customer.
 
@@ -110,7 +111,7 @@ def churn_risk_model(
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed),
+            GBTClassifier(labelCol="label", featuresCol="features", maxIter=rounds, maxDepth=4, seed=seed),
         ]
     )
     model = pipeline.fit(train)
