@@ -74,13 +74,3 @@ def contract_for(contracts: dict[str, StructType], name: str) -> StructType:
 def type_name(data_type) -> str:
     """Spark's simple type name: int, bigint, string, double, boolean, timestamp, ..."""
     return data_type.simpleString()
-
-
-def contract_rows(contracts: dict[str, StructType]) -> list[tuple[str, int, str, str, bool]]:
-    """Contracts as (table_name, ordinal, column_name, data_type, nullable) tuples."""
-    return [
-        (name, i, f.name, type_name(f.dataType), f.nullable)
-        for name, schema in contracts.items()
-        for i, f in enumerate(schema.fields, start=1)
-    ]
-

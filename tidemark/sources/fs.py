@@ -49,14 +49,6 @@ def delete_own(spark: SparkSession, path: str) -> None:
     filesystem(spark, path).delete(_path(spark, path), True)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs = filesystem(spark, path)
-    p = _path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p)]
-
-
 def unique_name() -> str:
     return uuid.uuid4().hex
 
