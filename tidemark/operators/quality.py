@@ -161,37 +161,58 @@ def canonical_category_map(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _profile(tables: dict[str, DataFrame], distinct) -> DataFrame:
+def _as_text(name: str, data_type) -> F.Column:
+    col = F.col(name)
+    if type_name(data_type) in ("double", "float"):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)  # -0.0 and 0.0 are one value
+    return col.cast("string")
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Type, rows, nulls and exact distinct non-null values of every column of every source.
+
+    Each table is unpivoted once into (column, value as text) pairs; rows and
+    nulls come from one grouped aggregate and distinct values from a distinct
+    over the pairs, so the plan stays narrow however many columns there are.
+    Text is compared exactly and NaN counts as one value.
+    """
     parts = []
     for name in SOURCES:
         df = tables[name]
-        fields = df.schema.fields
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, f in enumerate(fields):
-            aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n{i}"))
-            aggs.append(distinct(F.col(f.name)).alias(f"d{i}"))
-        stats = df.agg(*aggs)
-        rows = [
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(type_name(f.dataType)).alias("data_type"),
-                F.col(f"n{i}").alias("nulls"),
-                F.col(f"d{i}").alias("distinct_values"),
-            )
-            for i, f in enumerate(fields)
-        ]
+        pairs = F.array(
+            *[
+                F.struct(
+                    F.lit(f.name).alias("column_name"),
+                    F.lit(type_name(f.dataType)).alias("data_type"),
+                    _as_text(f.name, f.dataType).alias("v"),
+                )
+                for f in df.schema.fields
+            ]
+        )
+        long = df.select(F.inline(pairs))
+        stats = long.groupBy("column_name", "data_type").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("v").isNull()).alias("nulls")
+        )
+        distinct = (
+            long.where(F.col("v").isNotNull())
+            .select("column_name", "v")
+            .distinct()
+            .groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("distinct_values"))
+        )
         parts.append(
-            stats.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows"), F.inline(F.array(*rows)))
+            stats.join(distinct, "column_name", "left").select(
+                F.lit(name).alias("table_name"),
+                "column_name",
+                "data_type",
+                "rows",
+                "nulls",
+                F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+            )
         )
     return union_all(parts)
 
 
-def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Type, rows, nulls and exact distinct non-null values of every column of every source."""
-    out = _profile(tables, F.count_distinct)
-    return out.select("table_name", "column_name", "data_type", "rows", "nulls", "distinct_values")
-
-
 def approx_column_distincts(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Exact rows and a HyperLogLog++ estimate of distinct non-null values per column.
 
