@@ -31,14 +31,18 @@ def ticket_volume_by_category(tickets: DataFrame) -> DataFrame:
 
 def ticket_resolution_stats(tickets: DataFrame) -> DataFrame:
     """Resolved tickets with non-negative hours, per priority: count, mean, median, max."""
+    from tidemark.operators.usage import exact_percentiles
+
     cur = tickets_now(tickets).where(
         (F.col("status") == "Resolved") & F.col("resolution_hours").isNotNull() & (F.col("resolution_hours") >= 0)
     )
-    return cur.groupBy("priority").agg(
-        F.count(F.lit(1)).alias("tickets"),
-        F.avg("resolution_hours").alias("mean_hours"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY resolution_hours)").cast("int").alias("median_hours"),
-        F.max("resolution_hours").cast("int").alias("max_hours"),
+    p = exact_percentiles(cur, "priority", "resolution_hours", {"median_hours": 50})
+    return p.select(
+        "priority",
+        F.col("n").cast("long").alias("tickets"),
+        (F.col("total") / F.col("n")).alias("mean_hours"),
+        F.col("median_hours").cast("int").alias("median_hours"),
+        F.col("top").cast("int").alias("max_hours"),
     )
 
 

@@ -80,19 +80,34 @@ def event_mix_by_plan(events: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _pct(col: str, p: float) -> F.Column:
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})")
+def exact_percentiles(df: DataFrame, group: str, value: str, percents: dict[str, int]) -> DataFrame:
+    """Exact percentiles per group: for each name -> X, the smallest value v with at
+    least X% of the group's non-null values at or below it. Also returns ``n``
+    (values), ``total`` (their sum) and ``top`` (the largest).
+
+    Values are first counted per (group, value), so the ordered pass runs over
+    distinct values only, and the X% test is done in integers.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
+    return ranked.groupBy(group).agg(
+        F.max("_n").alias("n"),
+        F.sum(F.col(value) * F.col("_c")).alias("total"),
+        F.max(value).alias("top"),
+        *[F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * x, F.col(value))).alias(name) for name, x in percents.items()],
+    )
 
 
 def session_duration_percentiles(events: DataFrame) -> DataFrame:
     """Exact p50/p90/p99 of session duration per event type: the smallest value with at
     least that share of the group's values at or below it."""
-    ev = events_once(events).where(F.col("session_duration_seconds").isNotNull())
-    return ev.groupBy(F.col("event_kind").alias("event_type")).agg(
-        F.count(F.lit(1)).alias("events"),
-        _pct("session_duration_seconds", 0.5).cast("int").alias("p50"),
-        _pct("session_duration_seconds", 0.9).cast("int").alias("p90"),
-        _pct("session_duration_seconds", 0.99).cast("int").alias("p99"),
+    ev = events_once(events).select(F.col("event_kind").alias("event_type"), "session_duration_seconds")
+    p = exact_percentiles(ev, "event_type", "session_duration_seconds", {"p50": 50, "p90": 90, "p99": 99})
+    return p.select(
+        "event_type",
+        F.col("n").cast("long").alias("events"),
+        *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")],
     )
 
 
