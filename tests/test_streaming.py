@@ -64,3 +64,31 @@ def test_usage_totals_stream(spark, workdir):
     _two_rounds(src, lambda: streams.usage_totals_stream(spark, src, SCHEMA, table, ck))
     got = {r.customer_id: (r.events, r.total_duration_seconds) for r in spark.read.parquet(table).collect()}
     assert got == {7: (2, 30), 8: (2, 100)}
+
+
+def test_hourly_counts_drop_rows_behind_watermark(spark, workdir):
+    src, table, ck = f"{workdir}/in", f"{workdir}/hourly", f"{workdir}/ck"
+    # Made-up drops: the third file brings a row for 10:00 after event time reached 20:00.
+    drops = [
+        ("a.csv", 1_000, ["1,7,login,2026-07-01 10:10:00,1", "2,7,Login ,2026-07-01 10:50:00,1", "3,7,api_call,2026-07-01 11:05:00,1"]),
+        ("b.csv", 2_000, ["4,8,login,2026-07-01 20:00:00,1", "5,8,bogus,2026-07-01 20:10:00,1"]),
+        ("c.csv", 3_000, ["6,9,login,2026-07-01 10:30:00,1", "7,9,login,2026-07-01 23:59:00,1", "8,9,login,2026-07-02 06:00:00,1"]),
+    ]
+
+    def start():
+        return streams.hourly_counts_stream(spark, src, SCHEMA, table, ck, delay="6 hours", max_files_per_trigger=1)
+
+    for i in range(3):
+        _deliver(src, drops[i : i + 1])
+        streams.run_available(start())
+    got = {(str(r.hour_start), r.event_type): r.events for r in spark.read.parquet(table).collect()}
+    # Windows are written once the watermark (latest time minus 6 hours) passes their end;
+    # the 10:30 row of c.csv came after the 10:00 window closed, so it is not counted, and
+    # the 06:00 window of the next day is still open.
+    assert got == {
+        ("2026-07-01 10:00:00", "login"): 2,
+        ("2026-07-01 11:00:00", "api_call"): 1,
+        ("2026-07-01 20:00:00", "login"): 1,
+        ("2026-07-01 20:00:00", None): 1,
+        ("2026-07-01 23:00:00", "login"): 1,
+    }
