@@ -83,3 +83,40 @@ def test_churn_model_holdout_auc(spark, data_dir):
     stats = scores.agg(F.min("inactive_probability"), F.max("inactive_probability"), F.count("*")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     assert stats[2] == s["customers"].select("customer_id").distinct().count()
+
+
+@pytest.mark.parametrize("level", ["sf0.01", "sf0.1"])
+def test_forecast_held_out_accuracy(spark, data_dir, level):
+    import datetime as dt
+
+    from tidemark.functions.texttime import utc_date
+    from tidemark.operators.models import event_volume_forecast
+
+    ev = read_source(spark, f"{data_dir}/{level}", "product_events")
+    arrived = utc_date(F.col("landed_at"))
+    # hold out the last four weeks of arrivals, so the forecast days are fully arrived
+    cut = ev.agg(F.max(arrived)).first()[0] - dt.timedelta(days=28)
+    fc = event_volume_forecast(ev.where(arrived <= F.lit(cut)))
+    actual = (
+        events_once(ev)
+        .where(F.col("event_kind").isNotNull())
+        .groupBy(F.col("event_kind").alias("event_type"), F.col("event_date").alias("forecast_date"))
+        .agg(F.count("*").alias("actual"))
+    )
+    j = fc.join(actual, ["event_type", "forecast_date"], "left").fillna(0, ["actual"])
+    r = j.agg(
+        (F.sum(F.abs(F.col("forecast_events") - F.col("actual"))) / F.sum("actual")).alias("wape"),
+        F.avg(((F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))).cast("double")).alias("cover"),
+        F.count("*").alias("n"),
+    ).first()
+    assert r.n == 14 * 5
+    assert r.wape <= 0.25 and r.cover >= 0.6, r
+
+
+def test_segments_reproducible(spark, data_dir):
+    sf = f"{data_dir}/sf0.01"
+    a = {r.customer_id: r.segment for r in jobs.customer_usage_segments(spark, sf).collect()}
+    b = {r.customer_id: r.segment for r in jobs.customer_usage_segments(spark, sf).collect()}
+    assert a == b
+    assert set(a.values()) == {0, 1, 2, 3}
+    assert len(a) == read_source(spark, sf, "customers").select("customer_id").distinct().count()

@@ -150,25 +150,33 @@ def customer_usage_segments(
 
 
 def event_volume_forecast(events: DataFrame, horizon_days: int = 14, weeks: int = 4) -> DataFrame:
-    """Daily event volume forecast per listed event type for the next ``horizon_days``.
+    """Daily event volume forecast per listed event type for the ``horizon_days``
+    after the last arrival date.
 
-    Seasonal-naive: the mean of the same weekday over the last ``weeks`` weeks,
-    with a band of two standard deviations of those values.
+    Seasonal-naive: the mean of the same weekday over the last ``weeks`` weeks
+    up to the last arrival date, with a band of two standard deviations of
+    those values. Events dated after the last arrival (clock skew) are ignored.
     """
-    ev = events_once(events).where(F.col("event_time").isNotNull() & F.col("event_kind").isNotNull())
+    from tidemark.functions.texttime import utc_date
+
+    origin = events.agg(F.max(utc_date(F.col("landed_at")))).scalar()
+    ev = events_once(events).where(
+        F.col("event_time").isNotNull() & F.col("event_kind").isNotNull() & (F.col("event_date") <= origin)
+    )
     counts = ev.groupBy(F.col("event_kind").alias("event_type"), "event_date").agg(F.count(F.lit(1)).alias("events"))
-    last = counts.agg(F.max("event_date")).scalar()
-    days = counts.select("event_date").distinct()
-    window = days.where((F.col("event_date") > F.date_sub(F.lit(last), weeks * 7)) & (F.col("event_date") <= F.lit(last)))
+    days = events.agg(F.max(utc_date(F.col("landed_at"))).alias("last")).select(
+        F.explode(F.sequence(F.date_sub("last", weeks * 7 - 1), F.col("last"))).alias("event_date"),
+        F.col("last"),
+    )
     types = F.array(*[F.lit(t) for t in EVENT_TYPES])
-    recent = window.select("event_date", F.explode(types).alias("event_type")).join(
+    recent = days.select("event_date", F.explode(types).alias("event_type")).join(
         counts, ["event_type", "event_date"], "left"
     ).fillna(0, ["events"])
     profile = recent.groupBy("event_type", F.dayofweek("event_date").alias("dow")).agg(
         F.avg("events").alias("mean"), F.coalesce(F.stddev_samp("events"), F.lit(0.0)).alias("sd")
     )
     future = (
-        window.agg(F.max("event_date").alias("last"))
+        days.select("last").distinct()
         .select(F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days))).alias("forecast_date"))
         .select("forecast_date", F.explode(types).alias("event_type"))
     )
