@@ -104,10 +104,11 @@ def connected_components(ids: DataFrame, links: DataFrame, max_iterations: int =
     joins every id sharing a link. Min-label propagation: each round a link
     takes the smallest label of its members, then each member takes the
     smallest label of its links. It stops when no label changes; lineage is
-    cut with a reliable checkpoint every round.
+    cut with a reliable checkpoint every round; the links are checkpointed once.
     """
     labels = ids.select("customer_id", F.col("customer_id").alias("label")).distinct()
-    edges = links.distinct()
+    # The links are read by every round, so they are materialized once.
+    edges = checkpointed(links.distinct())
     for i in range(max_iterations):
         link_label = edges.join(labels, "customer_id").groupBy("link").agg(F.min("label").alias("ll"))
         proposed = edges.join(link_label, "link").groupBy("customer_id").agg(F.min("ll").alias("ll"))
