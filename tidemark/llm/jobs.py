@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
+from tidemark.llm.mixing import mix_report
 from tidemark.llm.packing import pack
 from tidemark.llm.repeated_lines import drop_repeated_lines
+from tidemark.llm.toxicity import score, train
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +39,18 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The pieces of documents in each training sequence of at most 2048 tokens."""
     return pack(_documents(spark, root), _tokenizer("word_bpe_49k.json"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix weighted 5, 2 and 1 by source takes from each document."""
+    return mix_report(_documents(spark, root), weights=(5, 2, 1), share=1.5, most=2)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels; ``held_out`` marks the rest."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out)
+    return score(docs, train(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
