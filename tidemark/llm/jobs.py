@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from tidemark.llm.mixing import mix_report
+from tidemark.llm.near_duplicates import near_duplicates as find_near_duplicates
 from tidemark.llm.packing import pack
 from tidemark.llm.repeated_lines import drop_repeated_lines
 from tidemark.llm.toxicity import score, train
@@ -54,3 +55,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return score(docs, train(docs, labels)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-copies that each document belongs to."""
+    return find_near_duplicates(_documents(spark, root), threshold=0.8, width=5)

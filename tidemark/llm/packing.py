@@ -96,7 +96,7 @@ def pack(
     Returns a row for each piece: ``doc_id``, ``start`` (its document's tokens
     before it), ``length``, ``ids_crc32`` (of its ids as little-endian unsigned
     32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` (its place in
-    the sequence); with ``with_ids`` also ``ids``. Rows that repeat a doc_id are
+    the sequence); with ``with_ids`` also ``ids``, those integers. Rows that repeat a doc_id are
     documents of their own.
     """
 
@@ -131,7 +131,7 @@ def pack(
                 }
             )
             if with_ids:
-                out["ids"] = [np.frombuffer(p, dtype="<u4").astype(np.int32) for p in pieces]
+                out["ids"] = [bytes(p) for p in pieces]
             sequence += len(cuts) - 1
             return out
 
@@ -147,4 +147,4 @@ def pack(
             yield flush()
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(packed, schema + ", ids array<int>" * with_ids)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(packed, schema + ", ids binary" * with_ids)
