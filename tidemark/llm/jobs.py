@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,13 @@ from pyspark.sql import functions as F
 from tidemark.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from tidemark.llm.mixing import mix_report
 from tidemark.llm.near_duplicates import near_duplicates as find_near_duplicates
+from tidemark.llm.nearest import top_k
 from tidemark.llm.packing import pack
+from tidemark.llm.pseudonyms import pseudonymize
 from tidemark.llm.repeated_lines import drop_repeated_lines
+from tidemark.llm.scratch import shared_folder
+from tidemark.llm.shared_passages import shared_passages as find_shared_passages
+from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.toxicity import score, train
 
 
@@ -60,3 +67,31 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-copies that each document belongs to."""
     return find_near_duplicates(_documents(spark, root), threshold=0.8, width=5)
+
+
+def pseudonyms(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced.
+
+    The key is the hexadecimal setting ``spark.tidemark.pseudonymKey``. Without
+    one, a new key is drawn: pseudonyms then link values within this run alone.
+    """
+    key = spark.conf.get("spark.tidemark.pseudonymKey", None)
+    docs = _documents(spark, root).select("doc_id", "text")
+    return pseudonymize(docs, bytes.fromhex(key) if key else secrets.token_bytes(32))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's token ids lie in files written to the shared folder, as read back from them."""
+    path = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    write_token_files(_documents(spark, root), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path)
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The passages of each document that an earlier document has too."""
+    return find_shared_passages(_documents(spark, root))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner products for every twentieth vector."""
+    return top_k(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
