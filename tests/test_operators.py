@@ -11,9 +11,10 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from tidemark.contracts import DEFAULT_CONTRACT_DDL, contracts_from_table
 from tidemark.operators import audit, synthetic
-from tidemark.operators.customers import connected_components
+from tidemark.operators.components import connected_components
+from tidemark.operators.customers import linked_groups
 from tidemark.operators.records import quarantine_split
-from tidemark.operators.sequences import running_sum, sessionize, sessions
+from tidemark.operators.sequences import running_sum, sessions
 from tidemark.operators.sketches import heavy_hitters
 from tidemark.sources.tables import read_source, replace_table
 
@@ -64,7 +65,7 @@ def test_heavy_hitters_bounds(spark):
     df = spark.createDataFrame([(k,) for k in keys], "customer_id long").repartition(6)
     n = sum(1 for k in keys if k is not None)
     exact = Counter(k for k in keys if k is not None)
-    got = {r.key: r.estimate for r in heavy_hitters(df, 0.01, k=2000).collect()}
+    got = {r.key: r.estimate for r in heavy_hitters(df, 0.01).collect()}
     assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[k] >= 0.009 * n for k in got)
     assert all(abs(got[k] - exact[k]) <= 0.001 * n for k in got)
@@ -90,14 +91,14 @@ def _union_find(n_ids, links):
     return {i: min(j for j in n_ids if find(j) == find(i)) for i in n_ids}
 
 
-def test_connected_components_matches_union_find(spark):
+def test_linked_groups_match_union_find(spark):
     rng = random.Random(3)
     ids = list(range(1, 301))
     links = [(i, f"k{rng.randint(1, 150)}") for i in ids if rng.random() < 0.7]
     links += [(i, f"chain{i // 2}") for i in range(100, 140)]
     got = {
         r.customer_id: r.label
-        for r in connected_components(
+        for r in linked_groups(
             spark.createDataFrame([(i,) for i in ids], "customer_id long"),
             spark.createDataFrame(links, "customer_id long, link string"),
         ).collect()
@@ -105,7 +106,14 @@ def test_connected_components_matches_union_find(spark):
     assert got == _union_find(ids, links)
 
 
-def test_sessionize_matches_sequential_rule(spark):
+def test_long_chain_is_one_component(spark):
+    links = spark.range(1, 500).select(F.col("id"), (F.col("id") + 1).alias("next"))
+    more = spark.createDataFrame([(900, 901), (950, 950), (None, 3)], "id long, next long")
+    got = {r.node: r.component for r in connected_components(links.unionByName(more)).collect()}
+    assert got == {**{i: 1 for i in range(1, 501)}, 900: 900, 901: 900, 950: 950}
+
+
+def test_sessions_match_sequential_rule(spark):
     rng = random.Random(11)
     base = dt.datetime(2026, 7, 1)
     rows = []
@@ -115,7 +123,6 @@ def test_sessionize_matches_sequential_rule(spark):
             t += dt.timedelta(minutes=rng.choice([0, 1, 5, 29, 30, 31, 90, 600]))
             rows.append((cust, t))
     df = spark.createDataFrame(rows, "customer_id long, ts timestamp")
-    got = Counter((r.customer_id, r.session_start) for r in sessionize(df, "customer_id", "ts", 1800, bucket_seconds=3600).collect())
     want = Counter()
     for cust in (1, 2, 3):
         start, prev = None, None
@@ -124,12 +131,8 @@ def test_sessionize_matches_sequential_rule(spark):
                 start = t
             want[(cust, start)] += 1
             prev = t
-    assert got == want
-    by_session = Counter()
-    for (cust, start), n in want.items():
-        by_session[(cust, start)] = n
     got_sessions = {(r.customer_id, r.session_start): r.events for r in sessions(df, "customer_id", "ts", 1800, 3600).collect()}
-    assert got_sessions == dict(by_session)
+    assert got_sessions == dict(want)
 
 
 def test_running_sum_matches_sequential(spark):

@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from tidemark.sources.csv import read_csv, read_csv_typed, read_exported_csv, split_records, write_csv
+from tidemark.sources import fs
+from tidemark.sources.csv import read_csv, read_csv_records, read_csv_typed, read_exported_csv, split_records, write_csv
 from tidemark.sources.tables import read_table, replace_table
 
 SCHEMA = StructType(
@@ -78,6 +79,36 @@ def test_split_records_rules():
     assert list(split_records(text)) == [(0, "h1,h2"), (1, '1,"a\nb"'), (2, "2,x"), (3, '3,"y ""z"""')]
 
 
+def test_stray_quotes_do_not_join_records():
+    text = '1,5" pipe\n2,b\n3,"c"\n4,"a,""b\n""",x\n5,"'
+    assert [r for _, r in split_records(text)] == ['1,5" pipe', "2,b", '3,"c"', '4,"a,""b\n""",x', '5,"']
+
+
+def test_large_file_is_split_and_keeps_every_record(spark, workdir):
+    # Made-up rows: mixed line breaks, stray quotes, and quoted values that span lines and splits.
+    rows = []
+    for i in range(3000):
+        value = [f"v{i}", f'{i}" pipe', f'"a,""{i}\n{"x" * (i % 700)}\r\nb"'][i % 3]
+        rows.append(f"{i},{value},true,{i}.5" + ["\n", "\r\n"][i % 2])
+    _write(f"{workdir}/raw/big.csv", "id,name,ok,amt\r\n" + "".join(rows))
+    _write(f"{workdir}/raw/small.csv", "id,name,ok,amt\n" + "-1,x,true,1\n\n")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in old:
+            spark.conf.set(k, "20000b")
+        records = read_csv_records(spark, f"{workdir}/raw")
+        assert records.rdd.getNumPartitions() > 8
+        got = {(r.file_path[-7:], r.record_no): r.raw for r in records.collect()}
+        want = [x.removesuffix("\r\n").removesuffix("\n").replace("\r\n", "\n") for x in rows]
+        assert len(got) == 3003
+        assert [got["big.csv", i + 1] for i in range(3000)] == want
+        typed = read_csv_typed(spark, f"{workdir}/raw", SCHEMA)
+        assert sorted(r.id for r in typed.collect()) == list(range(-1, 3000))
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
 def test_typed_scan_dirty_rows(spark, workdir):
     _write(f"{workdir}/raw/a/f1.csv", "id,name,ok,amt\r\n" + "\n".join(DIRTY))
     rows = read_csv_typed(spark, f"{workdir}/raw", SCHEMA).drop("file_path").collect()
@@ -143,3 +174,20 @@ def test_replace_table_rerun_gives_same_rows(spark, workdir):
     replace_table(df, path)
     replace_table(df, path)
     assert spark.read.parquet(path).count() == 100
+
+
+def test_replace_table_restores_old_rows_when_the_swap_raises(spark, workdir, monkeypatch):
+    path = f"{workdir}/landed/t"
+    replace_table(spark.range(5), path)
+    rename, calls = fs.rename, []
+
+    def second_fails(session, src, dst):
+        calls.append(src)
+        if len(calls) == 2:
+            raise OSError("storage went away")
+        return rename(session, src, dst)
+
+    monkeypatch.setattr(fs, "rename", second_fails)
+    with pytest.raises(OSError, match="went away"):
+        replace_table(spark.range(9), path)
+    assert spark.read.parquet(path).count() == 5

@@ -66,13 +66,35 @@ def test_usage_totals_stream(spark, workdir):
     assert got == {7: (2, 30), 8: (2, 100)}
 
 
+def test_files_with_old_dates_are_counted(spark, workdir):
+    src, day = f"{workdir}/in", 86_400_000
+    # Made-up drops: the second file arrives later but is dated 30 days back, and repeats event 1.
+    drops = [("new.csv", 60 * day, ["1,7,login,2026-07-01 10:00:00,5"]), ("old.csv", 30 * day, ["1,7,login,2026-07-01 10:00:00,5", "2,7,login,2026-06-01 10:00:00,6"])]
+    for i in range(2):
+        _deliver(src, drops[i : i + 1])
+        streams.run_available(streams.dedup_events_stream(spark, src, SCHEMA, f"{workdir}/dedup", f"{workdir}/ck1", "file:" + src))
+        streams.run_available(streams.usage_totals_stream(spark, src, SCHEMA, f"{workdir}/totals", f"{workdir}/ck2"))
+    assert sorted(r.event_id for r in spark.read.parquet(f"{workdir}/dedup").collect()) == [1, 2]
+    assert [(r.customer_id, r.events, r.total_duration_seconds) for r in spark.read.parquet(f"{workdir}/totals").collect()] == [(7, 2, 11)]
+
+
+def test_large_ids_survive_beside_unreadable_ones(spark, workdir):
+    src, big = f"{workdir}/in", (1 << 60) + 1
+    # Made-up drop with an event id that is no number.
+    _deliver(src, [("a.csv", 1_000, [f"{big},7,login,x,1", "oops,7,login,x,1", f"{big + 1},7,login,x,1"])])
+    streams.run_available(streams.dedup_events_stream(spark, src, SCHEMA, f"{workdir}/dedup", f"{workdir}/ck", "file:" + src))
+    got = [r.event_id for r in spark.read.parquet(f"{workdir}/dedup").collect()]
+    assert sorted(got, key=lambda x: x or 0) == [None, big, big + 1]
+
+
 def test_hourly_counts_drop_rows_behind_watermark(spark, workdir):
     src, table, ck = f"{workdir}/in", f"{workdir}/hourly", f"{workdir}/ck"
-    # Made-up drops: the third file brings a row for 10:00 after event time reached 20:00.
+    noon = 1_782_907_200_000  # 2026-07-01 12:00, in milliseconds
+    # Made-up drops: the third file brings a row for 10:00 after event time reached 20:00; an event of 2099 closes nothing.
     drops = [
-        ("a.csv", 1_000, ["1,7,login,2026-07-01 10:10:00,1", "2,7,Login ,2026-07-01 10:50:00,1", "3,7,api_call,2026-07-01 11:05:00,1"]),
-        ("b.csv", 2_000, ["4,8,login,2026-07-01 20:00:00,1", "5,8,bogus,2026-07-01 20:10:00,1"]),
-        ("c.csv", 3_000, ["6,9,login,2026-07-01 10:30:00,1", "7,9,login,2026-07-01 23:59:00,1", "8,9,login,2026-07-02 06:00:00,1"]),
+        ("a.csv", noon, ["1,7,login,2026-07-01 10:10:00,1", "2,7,Login ,2026-07-01 10:50:00,1", "3,7,api_call,2026-07-01 11:05:00,1"]),
+        ("b.csv", noon + 1, ["4,8,login,2026-07-01 20:00:00,1", "5,8,bogus,2026-07-01 20:10:00,1", "9,8,login,2099-01-01 00:00:00,1"]),
+        ("c.csv", noon + 2, ["6,9,login,2026-07-01 10:30:00,1", "7,9,login,2026-07-01 23:59:00,1", "8,9,login,2026-07-02 06:00:00,1"]),
     ]
 
     def start():

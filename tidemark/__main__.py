@@ -1,7 +1,9 @@
-"""Command line: run an ingestion, an audit or a named report job.
+"""Command line: generate sample drops, land them, inspect and audit what landed, or run a named report job.
 
+    python -m tidemark generate --raw /raw/landing
     python -m tidemark ingest --raw /raw/landing --landed /lake/landed --contracts /data/declared_columns.parquet
     python -m tidemark audit --landed /lake/landed --contracts ... --batch-id <id>
+    python -m tidemark inspect --landed /lake/landed
     python -m tidemark report customer_360 --root /data --out /lake/reports/customer_360
 
 With spark-submit, submit a script that calls ``tidemark.__main__.main()``;
@@ -16,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidemark.contracts import contracts_from_table, default_contracts
+from tidemark.contracts import SOURCES, contracts_from_table, default_contracts
 
 
 def _contracts(spark, path):
@@ -32,6 +34,11 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--contracts", help="declared_columns table (Parquet); built-in contracts if absent")
     ing.add_argument("--tables", nargs="*", help="sources to land, in order (default: all four)")
     ing.add_argument("--batch-id", help="run id (default: a new UUID)")
+    gen = sub.add_parser("generate", help="write sample CSV drops of the four sources")
+    gen.add_argument("--raw", required=True)
+    ins = sub.add_parser("inspect", help="row counts, schemas and lineage samples of landed tables")
+    ins.add_argument("--landed", required=True)
+    ins.add_argument("--tables", nargs="*", default=list(SOURCES))
     aud = sub.add_parser("audit", help="post-load checks of landed tables")
     aud.add_argument("--landed", required=True)
     aud.add_argument("--contracts")
@@ -48,6 +55,17 @@ def main(argv: list[str] | None = None) -> int:
         from tidemark.operators.ingest import ingest_all
 
         ingest_all(spark, args.raw, args.landed, _contracts(spark, args.contracts), args.tables, args.batch_id).show(truncate=False)
+    elif args.command == "generate":
+        from tidemark.operators.synthetic import write_sample_dataset
+
+        write_sample_dataset(spark, default_contracts(), args.raw)
+    elif args.command == "inspect":
+        from tidemark.operators.audit import preview_lineage, summarize
+        from tidemark.sources.tables import read_table
+
+        summarize(spark, args.landed, args.tables).show(1000, truncate=False)
+        for name in args.tables:
+            preview_lineage(read_table(spark, args.landed, name), name=name).show(truncate=False)
     elif args.command == "audit":
         from tidemark.operators.audit import audit
 

@@ -16,10 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?"
-SPACE_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}$"
-ISO_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}Z$"
-TIME_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?: {_CLOCK}|T{_CLOCK}Z)$"
-DATE_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+SPACE_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}\\z"
+ISO_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}Z\\z"
+TIME_FORM = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?: {_CLOCK}|T{_CLOCK}Z)\\z"
+DATE_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

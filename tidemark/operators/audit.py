@@ -77,38 +77,28 @@ def audit_table(
     null failing), committed (the write's commit marker exists).
     """
     path = f"{root.rstrip('/')}/{name}"
+    marker = f"{path}/_delta_log" if format == "delta" else f"{path}/_SUCCESS"
     try:
         df = read_table(spark, root, name, format)
-        df.schema  # resolves the files now, so a missing table fails here
+        # Every stored column is read, so that a damaged file shows here.
+        stale = ~F.col("_batch_id").eqNullSafe(F.lit(batch_id)) if "_batch_id" in df.columns else F.lit(True)
+        n, st, _ = df.agg(F.count(F.lit(1)), F.count_if(stale), F.bit_xor(F.xxhash64(*df.columns))).first()
+        committed = fs.exists(spark, marker)
     except Exception as exc:  # the audit reports, it does not raise
         reason = f"unreadable: {type(exc).__name__}"
         return spark.createDataFrame([(name, c, False, reason) for c in CHECKS], AUDIT_SCHEMA)
 
     problems = _schema_problems(df.schema, contract)
-    missing_lineage = [c for c in LINEAGE_COLUMNS if c not in df.columns]
-    marker = f"{path}/_delta_log" if format == "delta" else f"{path}/_SUCCESS"
-    committed = fs.exists(spark, marker)
-
-    if "_batch_id" in df.columns:
-        stale = F.count_if(~F.col("_batch_id").eqNullSafe(F.lit(batch_id)))
-    else:
-        stale = F.count(F.lit(1))
-    stats = df.agg(F.count(F.lit(1)).alias("n"), stale.alias("stale"))
-    n, st = F.col("n"), F.col("stale")
+    missing = [c for c in LINEAGE_COLUMNS if c not in df.columns]
     checks = [
-        ("readable", F.lit(True), F.lit("table loads")),
-        ("non_empty", n > 0, F.format_string("%d rows", n)),
-        ("schema_matches", F.lit(not problems), F.lit("; ".join(problems) or "contract columns match")),
-        (
-            "lineage_present",
-            F.lit(not missing_lineage),
-            F.lit("missing: " + ", ".join(missing_lineage) if missing_lineage else "all present"),
-        ),
-        ("single_batch", (n > 0) & (st == 0), F.format_string("%d of %d rows with another or null batch id", st, n)),
-        ("committed", F.lit(committed), F.lit(("found " if committed else "no ") + marker.rsplit("/", 1)[1])),
+        (True, "table loads"),
+        (n > 0, f"{n} rows"),
+        (not problems, "; ".join(problems) or "contract columns match"),
+        (not missing, "missing: " + ", ".join(missing) if missing else "all present"),
+        (n > 0 and st == 0, f"{st} of {n} rows with another or null batch id"),
+        (committed, ("found " if committed else "no ") + marker.rsplit("/", 1)[1]),
     ]
-    rows = [F.struct(F.lit(c).alias("check_name"), p.alias("passed"), d.alias("detail")) for c, p, d in checks]
-    return stats.select(F.lit(name).alias("table_name"), F.inline(F.array(*rows)))
+    return spark.createDataFrame([(name, c, *verdict) for c, verdict in zip(CHECKS, checks)], AUDIT_SCHEMA)
 
 
 def audit(

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.categories import canonical_column
 from tidemark.functions.cleaning import clean_email, name_key
+from tidemark.operators.components import connected_components
 from tidemark.operators.prepared import amount_sum, customers_now, events_once, invoices_now, tickets_now
 from tidemark.operators.versions import latest_version
 from tidemark.sources.checkpoint import checkpointed
 
-log = logging.getLogger(__name__)
-
 
 def customer_360(customers: DataFrame, events: DataFrame, tickets: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per customer: current profile, usage, open tickets and billing.
@@ -97,38 +94,18 @@ def identity_links(customers: DataFrame) -> DataFrame:
     return email.unionByName(name)
 
 
-def connected_components(ids: DataFrame, links: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every id with the smallest id of its connected component.
-
-    ``ids`` has column ``customer_id``; ``links`` has (customer_id, link) and
-    joins every id sharing a link. Min-label propagation: each round a link
-    takes the smallest label of its members, then each member takes the
-    smallest label of its links. It stops when no label changes; lineage is
-    cut with a reliable checkpoint every round; the links are checkpointed once.
-    """
-    labels = ids.select("customer_id", F.col("customer_id").alias("label")).distinct()
-    # The links are read by every round, so they are materialized once.
-    edges = checkpointed(links.distinct())
-    for i in range(max_iterations):
-        link_label = edges.join(labels, "customer_id").groupBy("link").agg(F.min("label").alias("ll"))
-        proposed = edges.join(link_label, "link").groupBy("customer_id").agg(F.min("ll").alias("ll"))
-        new = (
-            labels.join(proposed, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("ll", "label")).alias("label"), (F.col("ll") < F.col("label")).alias("_moved"))
-        )
-        new = checkpointed(new)
-        moved = new.where(F.col("_moved")).count()
-        labels = new.drop("_moved")
-        log.info("connected components round=%d moved=%d", i + 1, moved)
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+def linked_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """(customer_id, label): every id with the smallest id that shared links lead to, over any number of steps."""
+    first = links.groupBy("link").agg(F.min("customer_id").alias("first"))
+    found = connected_components(links.join(first, "link").select("customer_id", "first"))
+    found = found.select(F.col("node").alias("customer_id"), F.col("component").alias("label"))
+    return ids.distinct().join(found, "customer_id", "left").withColumn("label", F.coalesce("label", "customer_id"))
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """Customer ids grouped by shared email or shared name in the same country, transitively."""
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    labels = connected_components(ids, identity_links(customers))
+    labels = checkpointed(linked_groups(ids, identity_links(customers)))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size"

@@ -54,7 +54,7 @@ def customer_features(customers: DataFrame, events: DataFrame, tickets: DataFram
         F.count_if(F.col("event_kind") == "api_call").alias("api_calls"),
         F.count_if(F.col("event_kind") == "model_run").alias("model_runs"),
         F.count_if(F.col("event_kind") == "login").alias("logins"),
-        F.coalesce(F.sum(F.when((dur >= 0) & (dur < 100_000), dur)), F.lit(0)).alias("total_duration"),
+        F.coalesce(F.sum(F.when(dur >= 0, dur)), F.lit(0)).alias("total_duration"),
     ).select(
         "*",
         (F.col("_since_last") / 86400.0).alias("days_since_last_event"),

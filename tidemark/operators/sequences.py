@@ -16,36 +16,6 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
-    """Assign each row the start of its session: rows of a key sorted by ``ts`` stay in
-    one session while each gap to the previous row is at most ``gap_seconds``.
-
-    Adds ``session_start``. Rows with equal times always share a session.
-    """
-    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    b = df.withColumn("_b", time_bucket(F.col(ts), bucket_seconds))
-    w_in = Window.partitionBy(key, "_b").orderBy(ts)
-    b = b.withColumn("_prev", F.lag(ts).over(w_in))
-
-    buckets = b.groupBy(key, "_b").agg(F.max(ts).alias("_bmax"))
-    w_b = Window.partitionBy(key).orderBy("_b")
-    buckets = buckets.withColumn("_prev_bmax", F.lag("_bmax").over(w_b))
-    b = b.join(buckets.select(key, "_b", "_prev_bmax"), [key, "_b"])
-
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bmax"))
-    b = b.withColumn("_start", F.when(prev.isNull() | (F.col(ts) > prev + gap), F.col(ts)))
-    b = b.withColumn("_open", F.max("_start").over(w_in))
-
-    last_start = b.groupBy(key, "_b").agg(F.max("_start").alias("_last"))
-    carried = last_start.withColumn(
-        "_carry", F.last("_last", ignorenulls=True).over(w_b.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(key, "_b", "_carry")
-    b = b.join(carried, [key, "_b"])
-    return b.withColumn("session_start", F.coalesce(F.col("_open"), F.col("_carry"))).drop(
-        "_b", "_prev", "_prev_bmax", "_start", "_open", "_carry"
-    )
-
-
 def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
     """Sessions per key: (key, session_start, session_end, events).
 

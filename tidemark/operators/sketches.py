@@ -1,61 +1,22 @@
-"""Bounded-memory heavy hitters: mergeable Misra-Gries summaries.
-
-Each task keeps at most ``k`` counters over its rows (one Arrow batch of exact
-counts at a time, then the summary is cut back to ``k``). Summaries of all
-tasks are summed by key with an ordinary aggregate. Every estimate is an
-under-count by at most N/(k+1), N being the number of rows counted.
-"""
+"""Heavy hitters in one pass, from Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "key long, count long"
-
-
-def _cut(counters: dict, k: int) -> dict:
-    if len(counters) <= k:
-        return counters
-    floor = sorted(counters.values(), reverse=True)[k]
-    return {key: c - floor for key, c in counters.items() if c > floor}
-
-
-def misra_gries(keys: DataFrame, k: int) -> DataFrame:
-    """Per-task summaries of the single column of ``keys`` (nulls skipped).
-
-    Returns (key, count) rows, at most ``k`` per task, plus one row per task
-    with a null key holding the task's row count.
-    """
-    col = keys.columns[0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        n = 0
-        for pdf in batches:
-            values = pdf[col].dropna()
-            n += len(values)
-            for key, c in values.value_counts().items():
-                counters[int(key)] = counters.get(int(key), 0) + int(c)
-            counters = _cut(counters, k)
-        out = pd.DataFrame({"key": list(counters.keys()), "count": list(counters.values())}, dtype="Int64")
-        yield pd.concat([out, pd.DataFrame({"key": [None], "count": [n]}, dtype="Int64")], ignore_index=True)
-
-    return keys.select(F.col(col).cast("long").alias(col)).mapInPandas(summarize, SUMMARY_SCHEMA)
-
 
-def heavy_hitters(keys: DataFrame, share: float, k: int = 2000) -> DataFrame:
-    """Keys holding at least ``share`` of the non-null rows, with estimated counts.
+def heavy_hitters(keys: DataFrame, share: float, tracked: int = 10_000) -> DataFrame:
+    """(key, estimate) of the keys holding about ``share`` of the non-null rows or more.
 
-    Reports every key whose true share is at least ``share``, and none whose
-    share is below ``share - 2/(k+1)``; each estimate is within N/(k+1) of the
-    true count.
+    A sketch that tracks ``tracked`` keys is off by at most 3.5/tracked of the
+    rows. No key with the full share is missed, and none is reported that is
+    below it by more than twice that error.
     """
-    summaries = misra_gries(keys, k)
-    total = summaries.where(F.col("key").isNull()).agg(F.sum("count")).scalar()
-    merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("estimate"))
-    slack = total / F.lit(float(k + 1))
-    return merged.where(F.col("estimate") >= F.lit(share) * total - slack)
+    column = keys.columns[0]
+    top = F.expr(f"approx_top_k(`{column}`, {math.ceil(2 / share)}, {tracked})")
+    found = keys.where(F.col(column).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    rows = found.select("n", F.inline("top")).toDF("n", "key", "estimate")
+    return rows.where(F.col("estimate") >= (share - 3.5 / tracked) * F.col("n")).select("key", "estimate")

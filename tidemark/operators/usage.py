@@ -264,10 +264,9 @@ def stratified_event_sample(events: DataFrame, fraction: float = 0.01, seed: int
     return ev.where(u < fraction).select("event_id", "customer_id", F.col("event_kind").alias("event_type"))
 
 
-def approx_top_customers(events: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Customers with at least ``share`` of the event rows (repeats included), found with
-    bounded-memory summaries in one pass; counts are estimates within N/(k+1)."""
+def approx_top_customers(events: DataFrame, share: float = 0.01) -> DataFrame:
+    """Customers with at least ``share`` of the event rows (repeats included), with estimated counts."""
     from tidemark.operators.sketches import heavy_hitters
 
-    hits = heavy_hitters(events.select("customer_id"), share, k)
+    hits = heavy_hitters(events.select(F.col("customer_id").cast("long")), share)
     return hits.select(F.col("key").alias("customer_id"), F.col("estimate").cast("long").alias("rows_estimate"))

@@ -1,18 +1,16 @@
 """CSV sources and sinks.
 
-Two readers share one set of field rules (Spark's CSV field parser):
-
-* ``read_csv`` is Spark's file reader with lossless defaults. It is the fast
-  path for files from a known exporter, and splits large files when
-  ``multiLine`` is off.
-* ``read_csv_records`` / ``read_csv_typed`` read dirty landing drops. Spark's
-  multi-line reader guesses one line separator per file from its first line,
-  so a file mixing ``\\r\\n`` and ``\\n`` loses records, while the line reader
-  breaks quoted values that span lines. These readers instead cut each file
-  into records (a record ends at a line break outside quotes; a carriage
-  return before a line break belongs to the break; empty lines between
-  records are skipped) and parse each record on the JVM with ``from_csv``.
-  Each file is handled by one task, as with any multi-line CSV read.
+Landing drops are read record by record. A record ends at a line break outside
+quotes; a quote opens a quoted value only at the start of a field; a carriage
+return before a line break belongs to the break; empty lines between records
+are skipped. So files that mix line endings, hold stray quotes or have values
+that span lines keep all their records, which Spark's own reader can't promise:
+its multi-line mode guesses one line break for a whole file. Each record is then
+parsed on the JVM with ``from_csv``.
+
+Spark splits large files between tasks. A first pass over such files finds out
+at which splits a quoted value is open. ``read_csv`` is Spark's own reader, for
+exports whose form is known.
 
 Field rules, from Spark's parser with the options below: fields bind by
 position, short records are padded with null, extra fields are dropped;
@@ -32,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.contracts import contract_for
+from tidemark.sources import fs
 from tidemark.sources.tables import replace_table
 
 # Options for parsing one field or record; the escape is a doubled quote, as
@@ -62,10 +61,10 @@ WRITE_OPTIONS = {
 
 RECORD_SCHEMA = "file_path string, record_no long, raw string"
 
-# A quoted section of a record: a quote, then anything but quotes or doubled
+# A quoted field: a quote at its start, then anything but quotes or doubled
 # quotes, then a closing quote (written without nested repetition so that
 # long values do not exhaust the regex engine's stack).
-_QUOTED = '"[^"]*(?:""[^"]*)*"'
+_QUOTED = '(?<![^,])"[^"]*(?:""[^"]*)*"'
 
 
 def _nullable(schema: StructType) -> StructType:
@@ -83,24 +82,44 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, **o
     return spark.read.schema(_nullable(schema)).options(**opts).csv(path)
 
 
+def quote_open(line: str, inside: bool) -> bool:
+    """Whether a quoted value is open at the end of a line, given whether one was at its start."""
+    if '"' not in line:
+        return inside
+    at = 0
+    if not inside:
+        if line[0] != '"':
+            at = line.find(',"') + 1
+            if not at:
+                return False
+        at += 1
+    while True:
+        at = line.find('"', at)
+        if at < 0:
+            return True
+        if line.startswith('"', at + 1):
+            at += 2
+            continue
+        at = line.find(',"', at + 1)
+        if at < 0:
+            return False
+        at += 2
+
+
 def split_records(text: str) -> Iterator[tuple[int, str]]:
     """Cut a file's text into (record index, record text) pairs; index 0 is the first record."""
-    index = 0
-    buf: list[str] = []
-    quotes = 0
+    index, record, inside = 0, [], False
     for line in text.split("\n"):
-        if line.endswith("\r"):
-            line = line[:-1]
-        if not buf and line == "":
+        line = line.removesuffix("\r")
+        if not inside and line == "":
             continue
-        buf.append(line)
-        quotes += line.count('"')
-        if quotes % 2 == 0:
-            yield index, "\n".join(buf)
-            index += 1
-            buf, quotes = [], 0
-    if buf:
-        yield index, "\n".join(buf)
+        record.append(line)
+        inside = quote_open(line, inside)
+        if not inside:
+            yield index, "\n".join(record)
+            index, record = index + 1, []
+    if record:
+        yield index, "\n".join(record)
 
 
 def _records_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,13 +147,109 @@ def read_text_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[bool, pd.DataFrame]]:
+    """Rows of one split of one file at a time, and whether they begin it."""
+    last = None
+    for batch in batches:
+        place = batch["file_path"] + batch["block"].astype(str)
+        for _, rows in batch.groupby((place != place.shift()).cumsum(), sort=False):
+            here = place[rows.index[0]]
+            yield here != last, rows
+            last = here
+
+
+def _ends_of_splits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each split, its records and the open quote at its end, if it starts outside (0) or inside (1) a value."""
+    found: list[list] = []
+    for new, rows in _runs(batches):
+        if new:
+            found.append([rows["file_path"].iloc[0], rows["block"].iloc[0], 0, False, 0, True])
+        for line in rows["value"]:
+            line = line.removesuffix("\r")
+            for k in (3, 5):
+                if not found[-1][k]:
+                    found[-1][k - 1] += line != ""
+                found[-1][k] = quote_open(line, found[-1][k])
+    yield pd.DataFrame(found, columns=["file_path", "block", "records_0", "open_0", "records_1", "open_1"])
+
+
+def _starts_of_splits(splits: pd.DataFrame) -> pd.DataFrame:
+    """For one file, the number of records before each split and whether it starts inside a value."""
+    before, inside, rows = 0, False, []
+    for path, block, *ends in splits.sort_values("block").itertuples(index=False):
+        rows.append((path, block, before, inside))
+        records, inside = ends[2:] if inside else ends[:2]
+        before += records
+    return pd.DataFrame(rows, columns=["file_path", "block", "before", "inside"])
+
+
+def _records_of_splits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Records, or with ``block`` set the parts of those that reach over the edge of a split."""
+    record: list[str] = []
+    last, inside, number, cut = None, False, 0, False
+
+    def row(block):
+        return last["file_path"], number, "\n".join(record), block
+
+    for new, rows in _runs(batches):
+        out = []
+        if new:
+            if record:
+                out.append(row(last["block"]))
+            last = rows.iloc[0]
+            inside = cut = bool(last["inside"]) if pd.notna(last["inside"]) else False
+            number = (int(last["before"]) if pd.notna(last["before"]) else 0) - inside
+            record = []
+        for line in rows["value"]:
+            line = line.removesuffix("\r")
+            if not inside and line == "":
+                continue
+            record.append(line)
+            inside = quote_open(line, inside)
+            if not inside:
+                out.append(row(last["block"] if cut else None))
+                record, number, cut = [], number + 1, False
+        yield pd.DataFrame(out, columns=["file_path", "record_no", "raw", "block"]).astype({"block": "Int64"})
+    if record:
+        yield pd.DataFrame([row(last["block"])], columns=["file_path", "record_no", "raw", "block"])
+
+
 def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Records of CSV files: ``file_path``, ``record_no`` (0 for the first record) and ``raw``.
 
     ``raw`` is the record text without its final line break; a record whose
     quoted value spans lines keeps its inner line breaks.
     """
-    return read_text_files(spark, path).mapInPandas(_records_of_files, RECORD_SCHEMA)
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path, lineSep="\n")
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_size").alias("_size"),
+            "value",
+        )
+    )
+    # Spark never splits files up to this size.
+    to_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    whole = min(to_bytes(spark.conf.get(f"spark.sql.files.{x}")) for x in ("openCostInBytes", "maxPartitionBytes"))
+    large = lines.where(F.col("_size") > whole).drop("_size")
+    ends = large.mapInPandas(
+        _ends_of_splits, "file_path string, block long, records_0 long, open_0 boolean, records_1 long, open_1 boolean"
+    )
+    starts = ends.groupBy("file_path").applyInPandas(_starts_of_splits, "file_path string, block long, before long, inside boolean")
+    # One row for each split after a file's first; a broadcast join keeps the order of lines.
+    starts = F.broadcast(starts.where("block > 0"))
+    schema = f"{RECORD_SCHEMA}, block long"
+    small = lines.where(F.col("_size") <= whole).select("file_path", "block", "value", F.lit(0).alias("before"), F.lit(False).alias("inside"))
+    records = large.join(starts, ["file_path", "block"], "left").mapInPandas(_records_of_splits, schema)
+    parts = records.where("block is not null").groupBy("file_path", "record_no")
+    joined = parts.agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "raw"))), lambda x: x["raw"]), "\n").alias("raw"))
+    return (
+        small.mapInPandas(_records_of_splits, schema).drop("block")
+        .unionByName(records.where("block is null").drop("block"))
+        .unionByName(joined)
+    )
 
 
 def field_count(raw: Column) -> Column:
@@ -177,9 +292,10 @@ def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructTyp
     return rows.select("row.*", "file_path")
 
 
-def raw_location(raw_root: str, name: str) -> str:
-    """Where a source's raw files live: ``<raw_root>/<name>`` (a folder or a file)."""
-    return f"{raw_root.rstrip('/')}/{name}"
+def raw_location(spark: SparkSession, raw_root: str, name: str) -> str:
+    """Where a source's raw files live: ``<raw_root>/<name>`` or, where that is absent, ``<raw_root>/<name>.csv``."""
+    path = f"{raw_root.rstrip('/')}/{name}"
+    return f"{path}.csv" if not fs.exists(spark, path) and fs.exists(spark, f"{path}.csv") else path
 
 
 def read_raw(
@@ -187,19 +303,20 @@ def read_raw(
     raw_root: str,
     name: str,
     contracts: dict[str, StructType],
-    dirty: bool = False,
+    known_form: bool = False,
     **options,
 ) -> DataFrame:
-    """Resolve a source name to its contract and raw location and read it typed.
+    """Resolve a source name to its contract and raw location and read it typed, with ``file_path``.
 
     An unknown name raises ``KeyError`` before anything is read. With
-    ``dirty`` the record reader is used and ``file_path`` is kept.
+    ``known_form`` Spark's own reader is used, with ``options``; it is faster,
+    but loses records where a file's line breaks differ.
     """
     schema = contract_for(contracts, name)
-    location = raw_location(raw_root, name)
-    if dirty:
-        return read_csv_typed(spark, location, schema)
-    return read_csv(spark, location, schema, **options)
+    location = raw_location(spark, raw_root, name)
+    if known_form:
+        return read_csv(spark, location, schema, **options).select("*", F.col("_metadata.file_path").alias("file_path"))
+    return read_csv_typed(spark, location, schema)
 
 
 def write_csv(df: DataFrame, path: str, **options) -> str:

@@ -97,10 +97,14 @@ def replace_table(
     had_old = fs.exists(spark, path)
     if had_old and not fs.rename(spark, path, aside):
         raise OSError(f"could not move {path} aside")
-    if not fs.rename(spark, staged, path):
-        if had_old:
+    moved = False
+    try:
+        moved = fs.rename(spark, staged, path)
+        if not moved:
+            raise OSError(f"could not move staged output into {path}")
+    finally:
+        if had_old and not moved:
             fs.rename(spark, aside, path)
-        raise OSError(f"could not move staged output into {path}")
     fs.delete_own(spark, f"{parent}/_staging/{token}")
     log.info("replaced table path=%s format=%s", path, format)
     return path

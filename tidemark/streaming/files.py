@@ -9,14 +9,9 @@ rows can be judged by when they arrived.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tidemark.functions.categories import canonical_column
@@ -26,7 +21,7 @@ from tidemark.sources import fs
 from tidemark.sources.csv import READ_OPTIONS, _nullable
 from tidemark.sources.tables import replace_table
 
-STREAM_OPTIONS = {**READ_OPTIONS, "maxFileAge": "3650d"}
+STREAM_OPTIONS = {**READ_OPTIONS, "maxFileAge": "365000d"}
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -76,94 +71,63 @@ def ingest_stream(
     )
 
 
-DEDUP_STATE = "ids array<long>, first_us array<long>"
-
-
-def _first_copies(schema_names: list[str], key: str, retention_us: int):
-    columns = schema_names + ["_source_file", "_arrived_us"]
-
-    def fn(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            ids, first_us = (np.asarray(x, dtype="int64") for x in state.get)
-        else:
-            ids, first_us = np.empty(0, "int64"), np.empty(0, "int64")
-        horizon_us = state.getCurrentWatermarkMs() * 1000 - retention_us
-        keep = first_us >= horizon_us
-        ids, first_us = ids[keep], first_us[keep]
-        if not state.hasTimedOut:
-            parts = list(pdfs)
-            if parts:
-                pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-                pdf = pdf.sort_values(["_arrived_us", "_source_file"], kind="stable").drop_duplicates(key)
-                new = pdf[~pdf[key].isin(ids)]
-                if len(new):
-                    yield new[columns]
-                    ids = np.concatenate([ids, new[key].to_numpy("int64")])
-                    first_us = np.concatenate([first_us, new["_arrived_us"].to_numpy("int64")])
-        if len(ids):
-            state.update((ids.tolist(), first_us.tolist()))
-            state.setTimeoutTimestamp(int((first_us.min() + retention_us) // 1000) + 1)
-        else:
-            state.remove()
-
-    return fn
-
-
-def dedup_stream(
-    rows: DataFrame,
-    schema: StructType,
-    key: str,
-    retention: str = "7 days",
-    retention_us: int = 7 * 86_400_000_000,
-    buckets: int = 512,
-) -> DataFrame:
-    """Drop repeated and re-delivered rows of a file stream by ``key``.
-
-    The earliest-arriving copy of a key is emitted once; the key is then
-    remembered until ``retention`` of arrival time has passed the watermark,
-    after which it is purged. Only a copy arriving later than that can appear
-    again. State is kept per hash bucket of the key (the ids seen and their
-    first arrival), so each call handles a bucket's new rows at once; choose
-    ``buckets`` so that one bucket's retained ids stay small.
+def land_first_copies(batch: DataFrame, epoch_id: int, columns: list[str], key: str, table: str, retention_days: int = 7) -> DataFrame | None:
+    """Land the rows of a micro-batch whose ``key`` is new, the earliest-arriving copy of each, and return them.
+
+    Keys that arrived up to ``retention_days`` before the batch's oldest file
+    are compared with the landed table, which is parted by micro-batch and by
+    day of arrival; so a file that arrives late, or with an old date, loses
+    nothing, and only the days in question are read. Rows without a key all
+    land. A replayed micro-batch replaces its own rows.
     """
-    names = schema.fieldNames()
-    out_schema = StructType([f for f in _nullable(schema).fields]).add("_source_file", "string").add("_arrived_us", "long")
-    return (
-        rows.withColumn("_arrived_us", F.unix_micros("_arrived_at"))
-        .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-        .withWatermark("_arrived_at", retention)
-        .groupBy("_bucket")
-        .applyInPandasWithState(
-            _first_copies(names, key, retention_us), out_schema, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+    spark = batch.sparkSession
+    batch = batch.withColumn("_day", F.to_date("_arrived_at"))
+    oldest = batch.agg(F.min("_day")).first()[0]
+    if oldest is None:
+        return None
+    order, row = F.struct("_arrived_at", "_source_file"), F.struct(*columns, "_source_file", "_day")
+    firsts = batch.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min_by(row, order).alias("_row"))
+    if fs.exists(spark, table):
+        known = spark.read.parquet(table).where((F.col("epoch") != epoch_id) & (F.col("_day") >= F.date_sub(F.lit(oldest), retention_days)))
+        firsts = firsts.join(known.select(F.col(key).alias("_key")), "_key", "left_anti")
+    rows = firsts.select("_row.*").unionByName(batch.where(F.col(key).isNull()).select(*columns, "_source_file", "_day"))
+    path = f"{table.rstrip('/')}/epoch={epoch_id}"
+    rows.write.mode("overwrite").partitionBy("_day").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def dedup_events_stream(
     spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, files_root_uri: str,
     max_files_per_trigger: int = 1000,
 ) -> StreamingQuery:
-    """Land each event once, with the file of its earliest-arriving copy."""
+    """Land each event once, with the file of its earliest-arriving copy; see :func:`land_first_copies`."""
+    names = schema.fieldNames()
     rows = file_stream(spark, source, schema, max_files_per_trigger)
-    firsts = dedup_stream(rows, schema, schema.fieldNames()[0])
-    out = firsts.select(*schema.fieldNames(), relative_path(F.col("_source_file"), files_root_uri).alias("first_source_file"))
-    return out.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table)
+    rows = rows.withColumn("first_source_file", relative_path(F.col("_source_file"), files_root_uri))
+
+    def land(batch: DataFrame, epoch_id: int) -> None:
+        land_first_copies(batch, epoch_id, [*names, "first_source_file"], names[0], table)
+
+    return rows.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def hourly_counts_stream(
     spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, delay: str = "6 hours",
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int = 1000, ahead: str = "1 day",
 ) -> StreamingQuery:
     """Events per hour of valid event time and listed event type.
 
+    An event dated more than ``ahead`` after its file arrived has no valid
+    time; it would otherwise close all hours before it.
+
     A window is written once the event-time watermark (latest event time seen
     minus ``delay``) passes its end; rows for windows already closed are
     dropped as too late.
     """
     rows = file_stream(spark, source, schema, max_files_per_trigger)
     timed = rows.select(
-        parse_time(F.col("event_timestamp")).alias("event_time"), canonical_column("event_type").alias("event_type")
-    ).where(F.col("event_time").isNotNull())
+        parse_time(F.col("event_timestamp")).alias("event_time"), canonical_column("event_type").alias("event_type"), "_arrived_at"
+    ).where(F.col("event_time") <= F.col("_arrived_at") + F.expr(f"INTERVAL {ahead}")).drop("_arrived_at")
     counts = (
         timed.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 hour"), "event_type")
@@ -179,41 +143,38 @@ def hourly_counts_stream(
 
 
 def usage_totals_stream(
-    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, retention: str = "7 days",
-    max_files_per_trigger: int = 1000,
+    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, max_files_per_trigger: int = 1000
 ) -> StreamingQuery:
-    """Running per-customer totals over deduplicated events, rewritten each micro-batch.
+    """Running per-customer totals over events counted once: events, non-negative durations, latest valid time.
 
-    Events are deduplicated by event_id within ``retention`` of arrival time;
-    totals (events, non-negative durations, latest valid event time) are kept
-    in the aggregation state. Each micro-batch's updated customers are merged
-    into the totals table, which a replayed batch leaves unchanged.
+    The events counted so far are kept in ``<table>_events``. The totals carry
+    the number of the micro-batch they include, so a replay adds nothing.
     """
     rows = file_stream(spark, source, schema, max_files_per_trigger)
-    once = rows.withWatermark("_arrived_at", retention).dropDuplicatesWithinWatermark(["event_id"])
-    dur = F.col("session_duration_seconds")
-    totals = (
-        once.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.coalesce(F.sum(F.when(dur >= 0, dur)), F.lit(0)).cast("long").alias("total_duration_seconds"),
-            F.max(parse_time(F.col("event_timestamp"))).alias("last_event_time"),
-        )
-    )
+    names = ["event_id", "customer_id", "event_timestamp", "session_duration_seconds"]
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark_ = batch.sparkSession
-        if fs.exists(spark_, table):
-            current = spark_.read.parquet(table)
-            keep = current.join(batch.select("customer_id"), "customer_id", "left_anti")
-            merged = keep.unionByName(batch)
-        else:
-            merged = batch
-        replace_table(merged, table)
+        once = land_first_copies(batch, epoch_id, names, "event_id", f"{table.rstrip('/')}_events")
+        current = spark_.read.parquet(table) if fs.exists(spark_, table) else None
+        if once is None or current is not None and (current.agg(F.max("epoch")).first()[0] or 0) > epoch_id:
+            return
+        duration = F.col("session_duration_seconds")
+        new = once.where(F.col("customer_id").isNotNull()).select(
+            "customer_id",
+            F.lit(1).cast("long").alias("events"),
+            F.when(duration >= 0, duration).otherwise(0).cast("long").alias("total_duration_seconds"),
+            parse_time(F.col("event_timestamp")).alias("last_event_time"),
+        )
+        merged = (new if current is None else new.unionByName(current.drop("epoch"))).groupBy("customer_id").agg(
+            F.sum("events").alias("events"),
+            F.sum("total_duration_seconds").alias("total_duration_seconds"),
+            F.max("last_event_time").alias("last_event_time"),
+        )
+        replace_table(merged.withColumn("epoch", F.lit(epoch_id + 1).cast("long")), table)
 
     return (
-        totals.writeStream.outputMode("update").foreachBatch(merge)
+        rows.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
@@ -301,7 +262,7 @@ def file_audit_stream(
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "365000d")
         .load(source)
         .select(F.col("_metadata.file_path").alias("file_path"), "value")
     )
