@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.checkpoint import checkpointed
 
-PIVOTS = 48
+PIVOTS = 16
 BLOCK = 4096  # vectors
-STEP = 256  # candidates that are evaluated at a time
+STEP = 256  # candidates that are evaluated first; each further step takes twice as many
 
 
 def whole_vectors(table: DataFrame, scale: float) -> DataFrame:
@@ -38,20 +38,22 @@ def best(
     Vectors are whole numbers held as doubles, whose products are exact below 2**53.
     """
     distance = lambda a: np.sqrt(np.maximum(((a**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1)) - 2 * a @ pivots.T, 0))
-    of_queries, of_vectors = distance(queries), distance(vectors)
+    of_queries, of_vectors = distance(queries).astype(np.float32), distance(vectors).astype(np.float32).T.copy()
     norms, out = (vectors**2).sum(axis=1), []
     for query_id, query, own in zip(query_ids, queries, of_queries):
-        nearest = np.abs(of_vectors - own).max(axis=1)
-        # The slack covers rounding in the distances.
-        bound = (norms + query @ query - nearest**2) / 2 + 1e-6 * (norms + query @ query) + 1e-6
-        order = np.argsort(-bound, kind="stable")
+        nearest = np.abs(of_vectors[0] - own[0])
+        for distances, mine in zip(of_vectors[1:], own[1:]):
+            np.maximum(nearest, np.abs(distances - mine), out=nearest)
+        both = norms + query @ query
+        bound = (both - nearest.astype(float) ** 2) / 2 + 1e-5 * both + 1e-5  # with slack for rounding
+        order, start, step = np.argsort(-bound), 0, STEP
         found_ids, found = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for start in range(0, len(order), STEP):
-            if len(found) >= k and bound[order[start]] < found[k - 1]:
-                break
-            chosen = order[start : start + STEP]
-            chosen = chosen[ids[chosen] != query_id]
-            found_ids, found = np.concatenate([found_ids, ids[chosen]]), np.concatenate([found, vectors[chosen] @ query])
+        while start < len(order) and (len(found) < k or bound[order[start]] >= found[k - 1]):
+            chosen = order[start : start + step]
+            start, step = start + step, 2 * step
+            scores = vectors[chosen] @ query
+            good = (ids[chosen] != query_id) & (scores >= (found[k - 1] if len(found) >= k else -np.inf))
+            found_ids, found = np.concatenate([found_ids, ids[chosen[good]]]), np.concatenate([found, scores[good]])
             rank = np.lexsort((found_ids, -found))[:k]
             found_ids, found = found_ids[rank], found[rank]
         out.append((np.full(len(found), query_id), found_ids, found.astype(np.int64)))
