@@ -144,7 +144,8 @@ def _taken(placed: DataFrame, slots: DataFrame, block: int) -> DataFrame:
     a = F.greatest(F.col("_start"), F.col("_block") * block)
     b = F.least(F.col("_start") + size, F.col("_block") * block + F.col("_words"))
     return (
-        pieces.join(slots, ["_source", "_block"])
+        # Spark can't tell the number of slots beforehand, which grows with the corpus; it must not broadcast them.
+        pieces.join(slots.hint("merge"), ["_source", "_block"])
         .select("_source", "_start", "_pass", (a - F.col("_start")).alias("a"), (b - F.col("_start")).alias("b"))
         .where("b > a")
     )
@@ -164,7 +165,7 @@ def mix_report(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: flo
     slots = block_slots(docs.sparkSession, sources, block, per_shard, seed)
     taken = _taken(placed, slots, block).groupBy("_source", "_start").agg(F.sum(F.col("b") - F.col("a")).alias("taken"))
     taken = taken.withColumn("_some", F.lit(True))
-    joined = placed.withColumn("_some", F.col("_size") > 0).join(taken, ["_source", "_start", "_some"], "left")
+    joined = placed.withColumn("_some", F.col("_size") > 0).join(taken.hint("merge"), ["_source", "_start", "_some"], "left")
     return joined.select("doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
@@ -196,7 +197,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    joined = placed.where(F.col("_size") > 0).join(stretches, ["_source", "_start"]).withColumn("text", cut("text", "_size", "_parts"))
+    joined = placed.where(F.col("_size") > 0).join(stretches.hint("merge"), ["_source", "_start"]).withColumn("text", cut("text", "_size", "_parts"))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return joined.select(*docs.columns)
