@@ -75,7 +75,9 @@ def shared_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     # Counted in each task first, so a chunk that very many documents share is no burden.
     seen = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
     repeated = checkpointed(seen.where("first_doc_id < _last").drop("_last"))
-    again = chunks.join(repeated, "digest").where("doc_id > first_doc_id").dropDuplicates(["doc_id", "number"])
+    again = chunks.join(repeated, "digest").where("doc_id > first_doc_id")
+    # One shuffle serves the distinct chunks, their runs and the runs' sums.
+    again = again.repartition("doc_id").dropDuplicates(["doc_id", "number"])
     run = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
     return (
         again.withColumn("_run", run)

@@ -34,6 +34,12 @@ class Encoder(dict):
         steps = json.dumps([spec.get("normalizer"), spec.get("pre_tokenizer")])
         byte_level = spec.get("normalizer") is None and (spec["pre_tokenizer"] or {}).get("type") == "ByteLevel"
         self.keeps_space = byte_level and spec["pre_tokenizer"]["use_regex"] and not spec["pre_tokenizer"]["add_prefix_space"]
+        # How the model spells each letter, and a leading space: bytes as printable characters, normalised.
+        self.model, self.spelling = self.tokenizer.model, {}
+        for letter in map(chr, [32, *range(65, 91), *range(97, 123), *range(192, 256)]):
+            plain = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if self.tokenizer.pre_tokenizer else []
+            self.spelling[ord(letter)] = "".join(piece for piece, _ in pieces)
         self.drops_space = '"Lowercase"' in steps and r'[^\\s\\p{L}\\p{N}]+' in steps and '"Removed"' in steps
 
     def __missing__(self, piece: str) -> bytes:
@@ -42,6 +48,9 @@ class Encoder(dict):
         # A last comma or full stop after a letter is a token of its own, and the word before it is often known.
         if len(piece) > 2 and piece[-1] in ".," and _LETTERS.fullmatch(piece[-2]):
             ids = self[piece[:-1]] + self[piece[-1]]
+        elif _LETTERS.fullmatch(piece, piece[0] == " " if piece else 0):
+            # One word is one piece for the model too, so the steps before it can be left out.
+            ids = np.array([t.id for t in self.model.tokenize(piece.translate(self.spelling))], dtype="<u4").tobytes()
         else:
             ids = self.whole(piece)
         self[piece] = ids

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 CODES = 32  # 0: none, 1 to 26: letters, 27: other letters, 28: digits, 29: the start of a word
 LOOKALIKES = str.maketrans("013457@$€|", "oieastasei")
-DECAY = 0.5  # weight of each skipped character
+DECAY = 0.6  # weight of each skipped character
 #: Offsets of the second and third letter of a subsequence from its first.
 GAPS = [(i, j) for j in range(2, 5) for i in range(1, j)]
 _MARKS = re.compile(r"[\W_]+")
@@ -85,7 +85,7 @@ class Model:
     bias: float
     slope: float = 1.0
     shift: float = 0.0
-    sharpness: float = 6.0
+    sharpness: float = 4.0
 
     def kernel(self, words: list[str]) -> np.ndarray:
         sums, norms = _sums(words, self.table)
@@ -99,7 +99,7 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
 
 
-def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, c: float = 10.0, steps: int = 30) -> tuple[np.ndarray, float]:
+def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, c: float = 20.0, steps: int = 30) -> tuple[np.ndarray, float]:
     """A linear support vector machine with squared hinge loss, by Newton steps; the last value is the bias."""
     x = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)]).astype(np.float64)
     w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1])
@@ -119,6 +119,12 @@ def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, c: float = 10.0, step
     return w[:-1], float(w[-1])
 
 
+def _disguised(word: str) -> list[str]:
+    """An insult as it may be written to get past a filter: with one more character at each place inside it."""
+    draw = zlib.crc32(word.encode())
+    return [f"{word[:i]}{chr(97 + (draw + 7 * i) % 26)}{word[i:]}" for i in range(1, len(word))] if len(word) > 4 else []
+
+
 def fit(texts: list[str | None], labels: list[int], landmarks: int = 96, max_words: int = 60_000, rounds: int = 4) -> Model:
     """Learn from whole texts with labels 1 (toxic) and 0.
 
@@ -156,9 +162,13 @@ def fit(texts: list[str | None], labels: list[int], landmarks: int = 96, max_wor
         others = [i for k, y in zip(known, labels) if not y and len(k) for i in k[np.argsort(-score[k])[:6]]]
         good, n_good = np.unique(others, return_counts=True)
         bad, n_bad = np.unique(insults, return_counts=True)
-        x = features[np.concatenate([bad, good])]
-        y = np.concatenate([np.ones(len(bad)), -np.ones(len(good))])
-        weight = np.concatenate([n_bad / n_bad.sum(), n_good / n_good.sum()]) * min(len(insults), len(others))
+        # Insults that stand in several texts are taught in disguise as well.
+        common = np.argsort(-n_bad, kind="stable")[:200]
+        masks = [m for i in common if n_bad[i] > 1 for m in _disguised(vocabulary[bad[i]])]
+        disguised = model.kernel(masks) @ whiten if masks else features[:0]
+        x = np.vstack([features[np.concatenate([bad, good])], disguised])
+        y = np.concatenate([np.ones(len(bad)), -np.ones(len(good)), np.ones(len(masks))])
+        weight = np.concatenate([n_bad / n_bad.sum(), n_good / n_good.sum(), np.full(len(masks), 1 / max(1, len(masks)))]) * min(len(insults), len(others))
         w, model.bias = _svm(x, y, weight)
         score = features @ w + model.bias
     model.weights = whiten @ w
