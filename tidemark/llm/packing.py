@@ -17,7 +17,7 @@ from tidemark.llm.tokens import Encoder
 SENTENCE_ENDS = ".!?…。！？"
 
 
-def choose_cuts(places: list[int], penalties: list[float], length: int) -> list[int]:
+def choose_cuts(places: list[int], penalties: list[float], length: int, shortest: int = 1) -> list[int]:
     """The cuts among ``places`` that cost least, the first and last place included.
 
     ``places`` are ascending token positions no further apart than ``length``;
@@ -25,11 +25,13 @@ def choose_cuts(places: list[int], penalties: list[float], length: int) -> list[
     sequence, padded to ``length`` unless it has a power of two of tokens, and
     each padding token costs 1. The best way to a place comes from the cheapest
     place at most ``length`` before it, which a monotone queue has at its front,
-    or from one exactly a power of two before it, so the time is linear.
+    or from one exactly a power of two before it, so the time is linear. Powers
+    below ``shortest`` aren't sought, which saves tiny sequences.
     """
-    powers = [1 << k for k in range(length.bit_length()) if 1 << k <= length]
+    powers = [1 << k for k in range(length.bit_length()) if min(shortest, length) <= 1 << k <= length]
     base = places[0]
     cost, came, at = [0.0] * len(places), [0] * len(places), {base: 0}
+    find = at.get
     queue = deque([(float(base), base, 0)])  # (cost + place, place, index), rising in the first
     for j in range(1, len(places)):
         here = places[j]
@@ -38,7 +40,7 @@ def choose_cuts(places: list[int], penalties: list[float], length: int) -> list[
         best, _, source = queue[0]
         best += length - here
         for power in powers:
-            i = at.get(here - power)
+            i = find(here - power)
             if i is not None and cost[i] < best:
                 best, source = cost[i], i
         best += penalties[j]
@@ -113,7 +115,7 @@ def pack(
             sizes = np.array([len(p) // 4 for p in parts], dtype=np.int64)
             ends = np.cumsum(sizes)
             places, penalties = cut_places(np.frombuffer(data, dtype="<u4"), ends, sentence_end, length, sentence_penalty, word_penalty)
-            cuts = np.array(choose_cuts(places, penalties, length), dtype=np.int64)
+            cuts = np.array(choose_cuts(places, penalties, length, shortest=64), dtype=np.int64)
             borders = np.union1d(cuts, ends)
             starts, stops = borders[:-1], borders[1:]
             doc, seq = np.searchsorted(ends, starts, side="right"), np.searchsorted(cuts, starts, side="right") - 1

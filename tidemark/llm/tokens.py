@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from struct import pack
 
 import numpy as np
 
@@ -50,7 +51,8 @@ class Encoder(dict):
             ids = self[piece[:-1]] + self[piece[-1]]
         elif _LETTERS.fullmatch(piece, piece[0] == " " if piece else 0):
             # One word is one piece for the model too, so the steps before it can be left out.
-            ids = np.array([t.id for t in self.model.tokenize(piece.translate(self.spelling))], dtype="<u4").tobytes()
+            found = [token.id for token in self.model.tokenize(piece.translate(self.spelling))]
+            ids = pack(f"<{len(found)}I", *found)
         else:
             ids = self.whole(piece)
         self[piece] = ids
