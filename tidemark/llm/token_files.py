@@ -122,11 +122,13 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
                 starts = np.concatenate([[0], ends[:-1]])
                 ids = np.frombuffer(row.ids, dtype=f"<u{row.width}").astype("<u4")
                 own = [ids[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())]
-                out = pd.DataFrame({"doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.doc_ids], dtype="Int64"), "start": starts + row.base, "n_tokens": ends - starts})
+                out = pd.DataFrame({"doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.doc_ids], dtype="Int64"), "start": starts, "n_tokens": ends - starts, "part": row.part, "number": row.number})
                 out["ids_crc32"] = np.array([zlib.crc32(x) for x in own], dtype=np.int64)
                 if with_ids:
                     out["ids"] = own
                 yield out
 
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids
-    return blocks.join(bases, ["part", "number"]).mapInPandas(decode, schema)
+    schema = "doc_id long, start long, n_tokens long, part int, number int, ids_crc32 long" + ", ids binary" * with_ids
+    # Joined after decoding, so that the blocks themselves aren't shuffled.
+    found = blocks.mapInPandas(decode, schema).join(bases, ["part", "number"])
+    return found.withColumn("start", F.col("start") + F.col("base")).drop("part", "number", "base")
