@@ -88,6 +88,8 @@ def test_shared_passages(table, odd):
     passage = " ".join(_words(rng, 70))
     rows = [(i, " ".join(_words(rng, 60 + i)), "s") for i in range(100, 130)]
     rows += [(i, f"{' '.join(_words(rng, i % 9))} {passage} {' '.join(_words(rng, 50))}", "s") for i in range(200, 212)]
+    # Phrases of seven words from many texts, one after the other, are no shared passage.
+    rows.append((300, " ".join(" ".join(t.split()[7:14]) for _, t, _ in rows[:30]), "s"))
     found = shared_passages(table(odd + rows)).collect()
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, 200) for i in range(201, 212)}
     left = {r.doc_id: r.text for r in drop_shared_passages(table(odd + rows)).collect()}

@@ -32,8 +32,11 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, number, digest, start, length, words) of every chunk; places are in bytes of UTF-8."""
+def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, digest, start, length): for each chunk, the fewest chunks from it on that hold ``min_words`` words.
+
+    Places are in bytes of UTF-8. Chunks too near the end of a text have no stretch.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -44,51 +47,55 @@ def _chunks(docs: DataFrame) -> DataFrame:
                     data = np.frombuffer(raw, dtype=np.uint8)
                     ends = chunk_ends(data)
                     starts = np.concatenate([[0], ends[:-1]])
-                    spaces = np.concatenate([[0], np.cumsum(data == 32)])
+                    blank = np.concatenate([[True], data == 32, [True]])
+                    words = np.cumsum(blank[1:] & ~blank[:-1])  # that end at or before each byte
+                    before = np.where(starts > 0, words[starts - 1], 0)
+                    upto = words[ends - 1]
+                    upto[-1] = words[-1]
+                    last = np.searchsorted(upto, before + min_words)
+                    starts = starts[last < len(ends)]
+                    stops = ends[last[last < len(ends)]]
                     digests = np.fromiter(
-                        (xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), dtype=np.uint64, count=len(ends)
+                        (xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), stops.tolist())), dtype=np.uint64, count=len(starts)
                     )
-                    words = spaces[ends] - spaces[starts]
-                    words[-1] += ends[-1] == len(data) and not raw[-1:].isspace()
-                    out.append((np.full(len(ends), doc_id), np.arange(len(ends)), digests.view(np.int64), starts, ends - starts, words))
-                if out:
-                    yield pd.DataFrame(dict(zip(("doc_id", "number", "digest", "start", "length", "words"), map(np.concatenate, zip(*out)))))
+                    out.append((np.full(len(starts), doc_id), digests.view(np.int64), starts, stops - starts))
+                yield pd.DataFrame(dict(zip(("doc_id", "digest", "start", "length"), map(np.concatenate, zip(*out)))))
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text != ''")
-    return rows.mapInPandas(cut, "doc_id long, number int, digest long, start int, length int, words int")
+    return rows.mapInPandas(cut, "doc_id long, digest long, start int, length int")
 
 
 def shared_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """The passages that a document with a smaller doc_id has too.
 
-    Returns ``doc_id``, ``start`` and ``length`` (in bytes of UTF-8), ``words``
-    and ``first_doc_id`` for each run of neighbouring chunks that all occur in
-    earlier documents and have at least ``min_words`` words together. White space
-    and the case of A to Z make no difference. A shared
-    passage's first and last few words lie in chunks that reach out of it and
-    aren't counted, so the default finds passages of about 40 words and more.
+    Returns ``doc_id``, ``start`` and ``length`` (in bytes of UTF-8) and
+    ``first_doc_id``. Stretches of chunks with at least ``min_words`` words are
+    compared as a whole, so common phrases that merely follow each other are no
+    passage, however large the corpus is; stretches that touch are one passage.
+    White space and the case of A to Z make no difference. A passage's first and
+    last few words lie in chunks that reach out of it and aren't counted, so the
+    default finds nearly all passages of 50 words and more.
 
     Null and empty texts have no passages, and rows with a null doc_id take no
     part. Rows that repeat a doc_id are one document.
     """
-    chunks = _chunks(docs)
-    # Counted in each task first, so a chunk that very many documents share is no burden.
-    seen = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
+    stretches = _stretches(docs, min_words)
+    # Counted in each task first, so a stretch that very many documents share is no burden.
+    seen = stretches.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
     repeated = checkpointed(seen.where("first_doc_id < _last").drop("_last"))
-    again = chunks.join(repeated, "digest").where("doc_id > first_doc_id")
-    # One shuffle serves the distinct chunks, their runs and the runs' sums.
-    again = again.repartition("doc_id").dropDuplicates(["doc_id", "number"])
-    run = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
+    again = stretches.join(repeated, "digest").where("doc_id > first_doc_id").withColumn("_end", F.col("start") + F.col("length"))
+    # One shuffle by document serves the runs and their sums.
+    place = Window.partitionBy("doc_id").orderBy("start", "_end")
+    reached = F.max("_end").over(place.rowsBetween(Window.unboundedPreceding, -1))
+    again = again.withColumn("_new", F.when(F.col("start") <= reached, 0).otherwise(1))
     return (
-        again.withColumn("_run", run)
+        again.withColumn("_run", F.sum("_new").over(place.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "_run")
         .agg(
             F.min("start").cast("long").alias("start"),
-            F.sum("length").alias("length"),
-            F.sum("words").alias("words"),
+            (F.max("_end") - F.min("start")).cast("long").alias("length"),
             F.min("first_doc_id").alias("first_doc_id"),
         )
-        .where(F.col("words") >= min_words)
         .drop("_run")
     )
 
