@@ -10,7 +10,6 @@ import numpy as np
 
 #: A space between two visible characters: no token of either kind of tokenizer reaches across it.
 _GAP = re.compile(r"(?<=\S)(?= \S)")
-_UNSAFE = re.compile(r"  |[^\S ] | [^\S ]|\s\Z|[^\S \n]|\n\n")
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
@@ -36,7 +35,7 @@ class Encoder(dict):
         byte_level = spec.get("normalizer") is None and (spec["pre_tokenizer"] or {}).get("type") == "ByteLevel"
         self.keeps_space = byte_level and spec["pre_tokenizer"]["use_regex"] and not spec["pre_tokenizer"]["add_prefix_space"]
         # How the model spells each letter, and a leading space: bytes as printable characters, normalised.
-        self.model, self.spelling = self.tokenizer.model, {}
+        self.tokenize, self.spelling = self.tokenizer.model.tokenize, {}
         for letter in map(chr, [32, *range(65, 91), *range(97, 123), *range(192, 256)]):
             plain = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
             pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if self.tokenizer.pre_tokenizer else []
@@ -46,13 +45,14 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        # A last comma or full stop after a letter is a token of its own, and the word before it is often known.
-        if len(piece) > 2 and piece[-1] in ".," and _LETTERS.fullmatch(piece[-2]):
-            ids = self[piece[:-1]] + self[piece[-1]]
-        elif _LETTERS.fullmatch(piece, piece[0] == " " if piece else 0):
+        word = piece[1:] if piece[:1] == " " else piece
+        if word.isalpha() and (word.isascii() or _LETTERS.fullmatch(word)):
             # One word is one piece for the model too, so the steps before it can be left out.
-            found = [token.id for token in self.model.tokenize(piece.translate(self.spelling))]
+            found = [token.id for token in self.tokenize(piece.translate(self.spelling))]
             ids = pack(f"<{len(found)}I", *found)
+        elif len(piece) > 2 and piece[-1] in ".," and _LETTERS.fullmatch(piece[-2]):
+            # A last comma or full stop after a letter is a token of its own, and the word before it is often known.
+            ids = self[piece[:-1]] + self[piece[-1]]
         else:
             ids = self.whole(piece)
         self[piece] = ids
@@ -69,10 +69,11 @@ class Encoder(dict):
             return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
         if not self.keeps_space:
             return self.whole(text)
-        if _UNSAFE.search(text):
+        words = text.replace("\n", " ")
+        if "\0" in text or words.split(" ") != words.split():
             return b"".join(map(self.__getitem__, _GAP.split(text)))
-        lines = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if "\0" not in text else _GAP.split(text)
-        return b"".join(map(self.__getitem__, lines))
+        # Only single spaces and line breaks between words, which are faster to split at.
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
 
     def ids_ending_in(self, marks: str) -> np.ndarray:
         """For each id, whether its token ends in one of ``marks``."""
