@@ -13,7 +13,7 @@ from tidemark.contracts import DEFAULT_CONTRACT_DDL, contracts_from_table
 from tidemark.operators import audit, synthetic
 from tidemark.operators.components import connected_components
 from tidemark.operators.customers import linked_groups
-from tidemark.operators.records import quarantine_split
+from tidemark.operators.records import land_split
 from tidemark.operators.sequences import running_sum, sessions
 from tidemark.operators.sketches import heavy_hitters
 from tidemark.sources.tables import read_source, replace_table
@@ -160,7 +160,11 @@ def test_quarantine_reasons(spark, workdir):
          StructField("invoice_date", StringType()), StructField("amount", DoubleType()),
          StructField("payment_status", StringType())]
     )
-    got = [(r.record_no, r.status, r.reason) for r in quarantine_split(spark, f"{workdir}/raw", schema).orderBy("record_no").collect()]
+    split = land_split(spark, f"{workdir}/raw", schema, f"{workdir}/landed", f"{workdir}/quarantine", "b1")
+    got = [(r.record_no, r.status, r.reason) for r in split.orderBy("record_no").collect()]
+    landed, bad = spark.read.parquet(f"{workdir}/landed"), spark.read.parquet(f"{workdir}/quarantine")
+    assert sorted(r.invoice_id for r in landed.collect()) == [1, 2]
+    assert sorted((r.record_no, r.reason, r._batch_id) for r in bad.collect()) == [(n, why, "b1") for n, s, why in got if s == "quarantined"]
     assert got == [
         (1, "clean", None), (2, "clean", None), (3, "quarantined", "field_count"), (4, "quarantined", "bad_value"),
         (5, "quarantined", "bad_value"), (6, "quarantined", "null_key"), (7, "quarantined", "field_count"),

@@ -114,3 +114,19 @@ def test_hourly_counts_drop_rows_behind_watermark(spark, workdir):
         ("2026-07-01 20:00:00", None): 1,
         ("2026-07-01 23:00:00", "login"): 1,
     }
+
+
+def test_file_audit_writes_clean_and_quarantined_records(spark, workdir):
+    # Made-up drops; the second file has a broken id and a short record.
+    root, landed = f"{workdir}/in", f"{workdir}/landed"
+    drops = [("landing/events/a.csv", 1_000, DROPS[0][2]), ("landing/events/b.csv", 2_000, ["x,7,login,,1", "9,7", "10,7,login,,1"])]
+    for drop in drops:
+        _deliver(root, [drop])
+        streams.run_available(
+            streams.file_audit_stream(spark, root, {"events": SCHEMA}, f"{workdir}/audit", f"{workdir}/ck", f"file://{root}", landed)
+        )
+    counts = {r.file_name: (r.records, r.clean, r.field_count, r.bad_value) for r in spark.read.parquet(f"{workdir}/audit").collect()}
+    assert counts == {"landing/events/a.csv": (3, 3, 0, 0), "landing/events/b.csv": (3, 1, 1, 1)}
+    assert sorted(r.event_id for r in spark.read.parquet(f"{landed}/events").collect()) == [1, 2, 3, 10]
+    bad = spark.read.parquet(f"{landed}/events_quarantine").collect()
+    assert sorted((r.record_no, r.reason) for r in bad) == [(1, "bad_value"), (2, "field_count")]

@@ -38,14 +38,22 @@ def validate_records(records: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def quarantine_split(spark: SparkSession, path, schema: StructType, files_root_uri: str | None = None) -> DataFrame:
-    """One row per data record: file_name, record_no, status, reason, raw."""
-    v = validate_records(read_csv_records(spark, path), schema)
-    name = relative_path(F.col("file_path"), files_root_uri) if files_root_uri else F.col("file_path")
-    return v.select(name.alias("file_name"), "record_no", "status", "reason", "raw")
+def clean_rows(validated: DataFrame, schema: StructType, batch_id: str, at: dt.datetime | None = None) -> DataFrame:
+    """The clean ones of validated records: contract columns plus lineage."""
+    rows = validated.where(F.col("status") == "clean").select("row.*", F.col("file_path").alias("_source_file"))
+    return with_batch_id(with_ingested_at(rows, at), batch_id).select(
+        *[f.name for f in schema.fields], "_ingested_at", "_source_file", "_batch_id"
+    )
 
 
-def land_validated(
+def quarantined_rows(validated: DataFrame, batch_id: str) -> DataFrame:
+    """The other validated records, as text, with reason, file and batch id."""
+    return validated.where(F.col("status") == "quarantined").select(
+        F.col("file_path").alias("_source_file"), "record_no", "reason", "raw", F.lit(batch_id).alias("_batch_id")
+    )
+
+
+def land_split(
     spark: SparkSession,
     path,
     schema: StructType,
@@ -53,28 +61,30 @@ def land_validated(
     quarantine_path: str,
     batch_id: str,
     at: dt.datetime | None = None,
-) -> tuple[int, int]:
-    """Land clean records (contract columns plus lineage) and quarantine the rest with
-    reason, file and batch id. Returns (clean rows, quarantined rows).
+) -> DataFrame:
+    """Land clean records, quarantine the rest, and return all of them validated.
 
-    Records are parsed once and checkpointed, so both writes read the parsed
-    result instead of the raw files.
+    Records are parsed once and checkpointed, so both writes and the result read
+    the parsed records instead of the raw files.
     """
-    v = validate_records(read_csv_records(spark, path), schema)
-    v = checkpointed(v)
-    clean = v.where(F.col("status") == "clean").select(
-        "row.*", F.col("file_path").alias("_source_file")
-    )
-    clean = with_batch_id(with_ingested_at(clean, at), batch_id).select(
-        *[f.name for f in schema.fields], "_ingested_at", "_source_file", "_batch_id"
-    )
-    bad = v.where(F.col("status") == "quarantined").select(
-        F.col("file_path").alias("_source_file"), "record_no", "reason", "raw", F.lit(batch_id).alias("_batch_id")
-    )
-    replace_table(clean, landed_path)
-    replace_table(bad, quarantine_path)
-    counts = v.groupBy("status").count().collect()
-    by = {r["status"]: r["count"] for r in counts}
+    validated = checkpointed(validate_records(read_csv_records(spark, path), schema))
+    replace_table(clean_rows(validated, schema, batch_id, at), landed_path)
+    replace_table(quarantined_rows(validated, batch_id), quarantine_path)
+    return validated
+
+
+def land_validated(
+    spark: SparkSession,
+    path,
+    schema: StructType,
+    landed_path: str,
+    quarantine_path: str,
+    batch_id: str,
+    at: dt.datetime | None = None,
+) -> tuple[int, int]:
+    """:func:`land_split`, returning (clean rows, quarantined rows)."""
+    validated = land_split(spark, path, schema, landed_path, quarantine_path, batch_id, at)
+    by = {r["status"]: r["count"] for r in validated.groupBy("status").count().collect()}
     return int(by.get("clean", 0)), int(by.get("quarantined", 0))
 
 

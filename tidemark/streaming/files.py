@@ -18,6 +18,7 @@ from tidemark.functions.categories import canonical_column
 from tidemark.functions.lineage import relative_path
 from tidemark.functions.texttime import parse_time
 from tidemark.sources import fs
+from tidemark.sources.checkpoint import checkpointed
 from tidemark.sources.csv import READ_OPTIONS, _nullable
 from tidemark.sources.tables import replace_table
 
@@ -249,12 +250,17 @@ def file_audit_stream(
     table: str,
     checkpoint: str,
     files_root_uri: str,
+    landed: str,
     max_files_per_trigger: int = 200,
 ) -> StreamingQuery:
     """Validate raw CSV files as they arrive; keep per-file counts of clean and
-    quarantined records by reason. Each file is audited once: a micro-batch's
-    rows are written under its batch number, so a replay overwrites them."""
-    from tidemark.operators.records import validate_records
+    quarantined records by reason.
+
+    Clean records go to ``<landed>/<source>`` and the others, with their reason,
+    to ``<landed>/<source>_quarantine``. Each file is audited once: a
+    micro-batch's rows are written under its batch number in all tables, so a
+    replay overwrites them."""
+    from tidemark.operators.records import clean_rows, quarantined_rows, validate_records
     from tidemark.sources.csv import _records_of_files, RECORD_SCHEMA
 
     texts = (
@@ -268,12 +274,16 @@ def file_audit_stream(
     )
 
     def audit(batch: DataFrame, epoch_id: int) -> None:
-        recs = batch.mapInPandas(_records_of_files, RECORD_SCHEMA)
+        # Split into records once; every source's tables and the counts read the result.
+        recs = checkpointed(batch.mapInPandas(_records_of_files, RECORD_SCHEMA))
         name = relative_path(F.col("file_path"), files_root_uri)
         src = F.regexp_extract(name, "(?:^|/)landing/([^/]+)/", 1)
         parts = []
         for table_name, schema in contracts.items():
             v = validate_records(recs.where(src == table_name), schema)
+            batch_id = f"epoch-{epoch_id}"
+            clean_rows(v, schema, batch_id).write.mode("overwrite").parquet(f"{landed}/{table_name}/epoch={epoch_id}")
+            quarantined_rows(v, batch_id).write.mode("overwrite").parquet(f"{landed}/{table_name}_quarantine/epoch={epoch_id}")
             parts.append(v.select("file_path", "status", "reason"))
         allv = parts[0]
         for p in parts[1:]:
