@@ -13,3 +13,8 @@ def test_schema_conformance(spark, data_dir):
     assert rows[("invoices", "amount")].status == "ok"
     assert {r.status for r in rows.values()} == {"ok", "type_mismatch", "extra"}
     assert len(rows) == 26 + 8
+
+
+def test_reports_read_only_the_columns_they_use(spark, data_dir):
+    plan = jobs.daily_active_customers(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "event_timestamp" in plan and "session_duration_seconds" not in plan and "event_type" not in plan

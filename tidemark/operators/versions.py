@@ -17,16 +17,12 @@ def latest_version(df: DataFrame, key: str, order_col: str = "landed_at") -> Dat
     Rows with a null key are left out. Adds ``versions`` (distinct ``order_col``
     values), ``first_<order_col>`` and keeps ``order_col`` as the latest one.
     """
-    others = [c for c in df.columns if c != key]
+    # One aggregate a column, so that a report reads only the columns it uses.
+    latest = [F.max(c).alias(c) if c == order_col else F.max_by(c, order_col).alias(c) for c in df.columns if c != key]
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(
-            F.max_by(F.struct(*others), F.col(order_col)).alias("_row"),
-            F.count_distinct(order_col).alias("versions"),
-            F.min(order_col).alias(f"first_{order_col}"),
-        )
-        .select(key, "_row.*", "versions", f"first_{order_col}")
+        .agg(*latest, F.count_distinct(order_col).alias("versions"), F.min(order_col).alias(f"first_{order_col}"))
     )
 
 
@@ -36,14 +32,9 @@ def first_copy(df: DataFrame, key: str, order_col: str = "landed_at") -> DataFra
     The result has the input's columns with ``order_col`` renamed to
     ``first_<order_col>``.
     """
-    others = [c for c in df.columns if c not in (key, order_col)]
+    earliest = [F.min_by(c, order_col).alias(c) for c in df.columns if c not in (key, order_col)]
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(
-            F.min_by(F.struct(*others), F.col(order_col)).alias("_row"),
-            F.min(order_col).alias(f"first_{order_col}"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-        .select(key, "_row.*", f"first_{order_col}", "copies")
+        .agg(*earliest, F.min(order_col).alias(f"first_{order_col}"), F.count(F.lit(1)).alias("copies"))
     )
