@@ -30,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    kept = drop_repeated_lines(docs, min_docs=10).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents with each line that ten or more of them share left only in the first, so copied content stays once."""
+    kept = drop_repeated_lines(docs, min_docs=10, keep_first=True).withColumn("n_chars", F.length("text").cast("long"))
     return kept.select(*docs.columns)
 
 

@@ -147,21 +147,23 @@ def drop_repeated_lines(
         texts.mapInPandas(counted, "key binary, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs).select("key")
     )
     found = texts.mapInPandas(suspects, "_row long, key binary").join(repeated, "key")
+    dropped = found.groupBy("_row").agg(F.collect_set("key").alias("_keys"))
     if keep_first:
-        ids = docs.select("_row", F.col("doc_id").alias("_id"))
-        first = found.join(ids, "_row").groupBy("key").agg(F.min_by("_row", F.struct(F.col("_id").isNull(), "_id")).alias("_first"))
-        found = found.join(first, "key").withColumn("key", F.concat(F.when(F.col("_row") == F.col("_first"), F.lit(b"1")).otherwise(F.lit(b"0")), "key"))
+        ids = docs.select("_row", F.col("doc_id").alias("_id")).dropDuplicates(["_row"])
+        first = found.join(ids, "_row").groupBy("key").agg(F.min_by("_row", F.struct(F.col("_id").isNull(), "_id")).alias("_row"))
+        # Joined by document, not by line: a very common line would be a single task's work.
+        dropped = dropped.join(first.groupBy("_row").agg(F.collect_set("key").alias("_firsts")), "_row", "left")
     else:
-        found = found.withColumn("key", F.concat(F.lit(b"0"), "key"))
-    dropped = found.groupBy("_row").agg(F.collect_set("key").alias("_keys"))
+        dropped = dropped.withColumn("_firsts", F.lit(None).cast("array<binary>"))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
-    def without(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
+    def without(texts: pd.Series, keys: pd.Series, firsts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, own in zip(texts, keys):
+        for text, own, first in zip(texts, keys, firsts):
             lines = kept = (text or "").encode().split(b"\n")
             if own is not None:
-                gone = {bytes(k[1:]): k[:1] == b"1" for k in map(bytes, own)}
+                gone = dict.fromkeys(map(bytes, own), False)
+                gone.update(dict.fromkeys(map(bytes, () if first is None else first), True))
                 kept = []
                 for line in lines:
                     key = line_key(line)
@@ -175,5 +177,5 @@ def drop_repeated_lines(
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
     cols = [F.col("_new.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "_row"]
-    joined = docs.join(dropped, "_row", "left").withColumn("_new", without("text", "_keys"))
+    joined = docs.join(dropped, "_row", "left").withColumn("_new", without("text", "_keys", "_firsts"))
     return joined.select(*cols, "_new.n_lines", "_new.n_dropped")
