@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from tidemark.llm.exact_duplicates import build_hash, build_index, exact_duplicates, slots
-from tidemark.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from tidemark.llm.near_duplicates import drop_near_duplicates, near_duplicates, signatures
 from tidemark.llm.repeated_lines import drop_repeated_lines, line_key
 from tidemark.llm.shared_passages import drop_shared_passages, shared_passages
 
@@ -95,3 +95,9 @@ def test_shared_passages(table, odd):
     left = {r.doc_id: r.text for r in drop_shared_passages(table(odd + rows)).collect()}
     assert passage in left[200] and all(len(left[i]) < len(dict((a, b) for a, b, _ in rows)[i]) - 250 for i in range(201, 212))
     assert left[1] is None and shared_passages(table([])).count() == 0
+
+
+def test_unrelated_long_texts_share_no_samples():
+    values = np.random.default_rng(5).integers(0, 1 << 63, 1_200_000, dtype=np.uint64)
+    samples = signatures(values, np.full(len(values), 2, dtype=np.float32), np.arange(0, len(values), 300_000))
+    assert all(len(set(column)) == 4 for column in samples.T)

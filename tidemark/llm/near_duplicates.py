@@ -24,7 +24,6 @@ from tidemark.sources.checkpoint import checkpointed
 BANDS, ROWS = 14, 4
 COUNTERS = 1 << 22  # hashed document frequencies; the table's size does not depend on the corpus
 SEGMENT = 1 << 16  # counters that are merged as one row
-POOL = 1 << 16  # random draws that shingles share, picked by their hash
 _WORD = re.compile(r"\w+")
 _ODD = [np.uint64(x | 1) for x in np.random.default_rng(7).integers(1 << 40, 1 << 63, 64 + BANDS * ROWS, dtype=np.uint64).tolist()]
 
@@ -116,25 +115,32 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(max(both / (a[1].sum() + b[1].sum() - both), len(i) / (len(a[0]) + len(b[0]) - len(i))))
 
 
-def _pool() -> np.ndarray:
-    """Rows of r, 1/r, beta and ln c, where r and c follow Gamma(2, 1) and beta is uniform."""
-    u = 1 - np.random.default_rng(11).random((5, POOL))
-    r = -np.log(u[0] * u[1])
-    return np.column_stack([r, 1 / r, u[2], np.log(-np.log(u[3] * u[4]))]).astype(np.float32)
+def _part(bits: np.ndarray, shift: int) -> np.ndarray:
+    """24 bits of each hash as a number between 0 and 1, without either end."""
+    part = ((bits >> np.uint64(shift)) & np.uint64(0xFFFFFF)).astype(np.int32).astype(np.float32)
+    part += np.float32(0.5)
+    part *= np.float32(2**-24)
+    return np.minimum(part, np.float32(1 - 2**-24), out=part)
 
 
-def signatures(values: np.ndarray, weights: np.ndarray, starts: np.ndarray, pool: np.ndarray) -> np.ndarray:
+def signatures(values: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The samples of several weighted sets laid end to end, one row each.
 
     A sample is the least ln a over the set, which tells both the shingle and
-    the step of its weight that was drawn.
+    the step of its weight that was drawn. The draws r and c, which follow
+    Gamma(2, 1), and the uniform beta come from all bits of a shingle's hash, so
+    different shingles have different samples however long the texts are.
     """
     logs, out = np.log(weights).astype(np.float32), np.empty((len(starts), BANDS * ROWS), dtype=np.float32)
     for k in range(BANDS * ROWS):
-        drawn = np.take(pool, ((values * _ODD[8 + k]) >> np.uint64(48)).astype(np.int64), axis=0)
-        r, beta = drawn[:, 0], drawn[:, 2]
-        step = np.floor(logs * drawn[:, 1] + beta)
-        out[:, k] = np.minimum.reduceat(drawn[:, 3] - r * (step - beta + 1), starts)
+        one = values * _ODD[8 + k]
+        one = (one ^ (one >> np.uint64(32))) * _ODD[7]
+        two = (one ^ (one >> np.uint64(29))) * _ODD[6]
+        r = -np.log(_part(one, 40) * _part(one, 16))
+        beta = _part(two ^ (two >> np.uint64(37)), 0)
+        step = np.floor(logs / r + beta)
+        c = -np.log(_part(two, 40) * _part(two, 16))
+        out[:, k] = np.minimum.reduceat(np.log(c) - r * (step - beta + 1), starts)
     return out
 
 
@@ -173,7 +179,7 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles, pool = Shingler(width), _pool()
+        shingles = Shingler(width)
         for batch in batches:
             for start in range(0, len(batch), 64):
                 part = batch.iloc[start : start + 64]
@@ -185,7 +191,7 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
                 if filled:
                     sizes = [len(sets[i][0]) for i in filled]
                     values, weights = (np.concatenate([sets[i][c] for i in filled]) for c in (0, 1))
-                    for i, row in zip(filled, band_keys(signatures(values, weights, np.cumsum([0, *sizes[:-1]]), pool))):
+                    for i, row in zip(filled, band_keys(signatures(values, weights, np.cumsum([0, *sizes[:-1]])))):
                         keys[i] = row
                 yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "_row": part["_row"], "print": prints, "keys": keys})
 
