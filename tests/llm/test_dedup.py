@@ -7,7 +7,17 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from tidemark.llm.exact_duplicates import build_hash, build_index, exact_duplicates, slots
-from tidemark.llm.near_duplicates import drop_near_duplicates, near_duplicates, signatures
+from tidemark.llm.near_duplicates import (
+    BANDS,
+    Shingler,
+    band_keys,
+    document_frequencies,
+    drop_near_duplicates,
+    idf_table,
+    near_duplicates,
+    signatures,
+    weighted,
+)
 from tidemark.llm.repeated_lines import drop_repeated_lines, line_key
 from tidemark.llm.shared_passages import drop_shared_passages, shared_passages
 
@@ -101,3 +111,33 @@ def test_unrelated_long_texts_share_no_samples():
     values = np.random.default_rng(5).integers(0, 1 << 63, 1_200_000, dtype=np.uint64)
     samples = signatures(values, np.full(len(values), 2, dtype=np.float32), np.arange(0, len(values), 300_000))
     assert all(len(set(column)) == 4 for column in samples.T)
+
+
+def test_large_family_of_edited_copies(table):
+    rng = random.Random(12)
+    template, rows = _words(rng, 150), []
+    for i in range(1000):
+        words = list(template)
+        for place in rng.sample(range(150), rng.randint(1, 4)):
+            words[place] = f"edit{i}x{place}"
+        rows.append((i, " ".join(words), "s"))
+    docs = table(rows)
+    idf = idf_table(*document_frequencies(docs, 5))
+    sets = [weighted(Shingler(5)(text), idf) for _, text, _ in rows]
+    places = {v: k for k, v in enumerate(sorted({v for values, _ in sets for v in values.tolist()}))}
+    has, weight = np.zeros((2, 1000, len(places)), dtype=np.float32)
+    for i, (values, weights) in enumerate(sets):
+        at = [places[v] for v in values.tolist()]
+        has[i, at], weight[i, at] = 1, weights
+    share = lambda both, own: both / (own[:, None] + own - both)
+    linked = np.maximum(share(has @ has.T, has.sum(axis=1)), share(has @ weight.T, weight.sum(axis=1))) >= 0.8
+    # Only texts that share a band are compared.
+    starts = np.cumsum([0, *[len(values) for values, _ in sets[:-1]]])
+    keys = band_keys(signatures(*map(np.concatenate, zip(*sets)), starts))[:, :BANDS]
+    linked &= (keys[:, None] == keys[None]).any(axis=2)
+    want = np.arange(1000)
+    while (lower := np.where(linked, want, 1000).min(axis=1)).tolist() != want.tolist():
+        want = lower
+    assert 1 < len(set(want.tolist())) < 900
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert [got[i] for i in range(1000)] == want.tolist()

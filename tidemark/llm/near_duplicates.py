@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from tidemark.sources.checkpoint import checkpointed
 BANDS, ROWS = 14, 4
 COUNTERS = 1 << 22  # hashed document frequencies; the table's size does not depend on the corpus
 SEGMENT = 1 << 16  # counters that are merged as one row
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20  # of a crowded band that are compared in one task, on average
 _WORD = re.compile(r"\w+")
 _ODD = [np.uint64(x | 1) for x in np.random.default_rng(7).integers(1 << 40, 1 << 63, 64 + BANDS * ROWS, dtype=np.uint64).tolist()]
 
@@ -115,6 +117,23 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(max(both / (a[1].sum() + b[1].sum() - both), len(i) / (len(a[0]) + len(b[0]) - len(i))))
 
 
+def alike(sets: list, others: list, threshold: float) -> Iterator[np.ndarray]:
+    """For each of ``sets``, the places of all ``others`` whose :func:`similarity` to it is at least ``threshold``."""
+    sizes = np.array([len(values) for values, _ in others])
+    totals = np.array([weights.sum() for _, weights in others])
+    values, weights = (np.concatenate([other[c] for other in others]) for c in (0, 1))
+    order = np.argsort(values, kind="stable")
+    values, weights, owners = values[order], weights[order], np.repeat(np.arange(len(others)), sizes)[order]
+    for own, weight in sets:
+        first = np.searchsorted(values, own)
+        n = np.searchsorted(values, own, "right") - first
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        both = np.bincount(owners[at], np.minimum(weights[at], np.repeat(weight, n)), len(others))
+        common = np.bincount(owners[at], minlength=len(others))
+        share = np.maximum(both / (totals + weight.sum() - both), common / (sizes + len(own) - common))
+        yield np.flatnonzero(share >= threshold)
+
+
 def _part(bits: np.ndarray, shift: int) -> np.ndarray:
     """24 bits of each hash as a number between 0 and 1, without either end."""
     part = ((bits >> np.uint64(shift)) & np.uint64(0xFFFFFF)).astype(np.int32).astype(np.float32)
@@ -160,11 +179,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) ->
 
     Texts whose weighted Jaccard similarity over runs of ``width`` words is at
     least ``threshold`` are linked, and linked texts are of one class, named by
-    its smallest doc_id; ``links`` counts a text's verified links, without exact
-    copies. Texts with the same words in the same order are one text from the
-    start. In each band a text is compared with the first text of the band
-    rather than with all, so the number of pairs grows with the documents even
-    where thousands are alike.
+    its smallest doc_id. Texts with the same words in the same order are one text
+    from the start. In each band all texts are compared with the first one, and
+    those that are not of its class then with all others of the band. Only pairs
+    that are of one class already are left out, so the number of pairs grows with
+    the documents even where thousands are alike. ``links`` counts the links
+    that were verified to form the class, not all near-copies of a text.
 
     Texts without words (null, empty, only marks) are copies of each other.
     Repeated rows are in the same class, and a null doc_id gives way to others
@@ -193,14 +213,17 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
                     values, weights = (np.concatenate([sets[i][c] for i in filled]) for c in (0, 1))
                     for i, row in zip(filled, band_keys(signatures(values, weights, np.cumsum([0, *sizes[:-1]])))):
                         keys[i] = row
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "_row": part["_row"], "print": prints, "keys": keys})
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "_row": part["_row"], "print": prints, "size": [len(r) for r in runs], "keys": keys})
 
-    signed = checkpointed(docs.mapInPandas(sign, "doc_id long, _row long, print long, keys array<long>"))
+    signed = checkpointed(docs.mapInPandas(sign, "doc_id long, _row long, print long, size long, keys array<long>"))
     # One text stands for all with the same words.
-    firsts = checkpointed(signed.groupBy("print").agg(F.min("_row").alias("_first"), F.min_by("keys", "_row").alias("keys")))
-    keyed = firsts.select(F.col("_first").alias("_row"), F.explode("keys").alias("key"))
-    leaders = checkpointed(keyed.groupBy("key").agg(F.min("_row").alias("_leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    pairs = keyed.join(leaders, "key").where("_row != _leader").select("_row", "_leader").distinct()
+    firsts = checkpointed(
+        signed.groupBy("print").agg(F.min("_row").alias("_first"), F.first("size").alias("size"), F.min_by("keys", "_row").alias("keys"))
+    )
+    keyed = firsts.select(F.col("_first").alias("_row"), "size", F.posexplode("keys").alias("band", "key"))
+    leaders = checkpointed(keyed.groupBy("key").agg(F.min("_row").alias("_leader"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    met = checkpointed(keyed.join(leaders, "key").where("_row != _leader"))
+    pairs = met.select("_row", "_leader").distinct()
 
     @F.pandas_udf("double")
     def compared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -222,7 +245,13 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
         .where(F.col("similarity") >= threshold)
         .select("_row", "_leader")
     )
-    groups = connected_components(links)
+    groups = checkpointed(connected_components(links))
+    more = _links_across(met.where((F.col("n") > 2) & (F.col("band") < BANDS)), groups, texts, idf, threshold, width)
+    if not more.isEmpty():
+        links = links.unionAll(more.select("_row", "_leader"))
+        joined = connected_components(more.select("_class", "_other_class")).withColumnRenamed("component", "_joined")
+        groups = _classed(more.select(F.explode(F.array("_class", "_other_class")).alias("node")).unionAll(groups.select("node")).distinct(), groups)
+        groups = groups.join(joined.withColumnRenamed("node", "_class"), "_class", "left").select("node", F.coalesce("_joined", "_class").alias("component"))
     degrees = links.select("_row").unionAll(links.select("_leader")).groupBy("_row").agg(F.count(F.lit(1)).alias("links"))
     known = (
         firsts.select("print", F.col("_first").alias("node"))
@@ -240,6 +269,58 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     return members.join(classes, "_class")
 
 
+def _classed(rows: DataFrame, groups: DataFrame, node: str = "node", name: str = "_class") -> DataFrame:
+    """``rows`` with the class of the text that ``node`` names; a text without links is its own."""
+    found = rows.join(groups.withColumnRenamed("node", node), node, "left")
+    return found.withColumn(name, F.coalesce("component", node)).drop("component")
+
+
+def _links_across(met: DataFrame, groups: DataFrame, texts: DataFrame, idf: Broadcast, threshold: float, width: int) -> DataFrame:
+    """Links between classes that meet in a band but not through its first text.
+
+    ``met`` has a row for each text and band, without the first texts. Those
+    outside the first text's class are compared with all others of the band, in
+    blocks, so a crowded band is the work of many tasks. Of the links between
+    two classes that a block finds, one is returned.
+    """
+    crowd = checkpointed(
+        _classed(_classed(met, groups, "_row"), groups, "_leader", "_main").select("key", "_row", "size", "_class", (F.col("_class") != F.col("_main")).alias("out"))
+    )
+    blocks = lambda rows: F.ceil(F.greatest(F.sum(rows) / BLOCK_TEXTS, F.sum(rows * F.col("size")) / BLOCK_SHINGLES))
+    bands = crowd.groupBy("key").agg(blocks(F.col("out").cast("long")).alias("_lefts"), blocks(F.lit(1)).alias("_rights"), F.count(F.lit(1)).alias("n"))
+    crowd = crowd.join(bands.where("_lefts > 0 and n > 1"), "key")
+    own = lambda n: F.pmod(F.xxhash64("_row"), F.col(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    left = crowd.where("out").select("key", "_row", "_class", "out", F.lit(True).alias("_is_left"), own("_lefts").alias("_i"), each("_rights").alias("_j"))
+    right = crowd.select("key", "_row", "_class", "out", F.lit(False).alias("_is_left"), each("_lefts").alias("_i"), own("_rights").alias("_j"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        shingles, root, found = Shingler(width), {}, []
+
+        def top(c: int) -> int:
+            while c in root:
+                c = root[c]
+            return c
+
+        lefts, rights = block[block["_is_left"]], block[~block["_is_left"]]
+        if len(lefts) and len(rights):
+            sets = {row: weighted(shingles(text), idf.value) for row, text in block.drop_duplicates("_row")[["_row", "text"]].itertuples(index=False)}
+            rows, classes = rights["_row"].tolist(), rights["_class"].tolist()
+            hits = alike([sets[r] for r in lefts["_row"]], [sets[r] for r in rows], threshold)
+            for row, own, places in zip(lefts["_row"], lefts["_class"], hits):
+                for i in places.tolist():
+                    a, b = top(own), top(classes[i])
+                    if a != b:
+                        root[max(a, b)] = min(a, b)
+                        found.append((row, rows[i], own, classes[i]))
+        return pd.DataFrame(found, columns=["_row", "_leader", "_class", "_other_class"], dtype="int64")
+
+    sides = left.unionAll(right).join(texts, "_row")
+    return checkpointed(
+        sides.groupBy("key", "_i", "_j").applyInPandas(compare, "_row long, _leader long, _class long, _other_class long").distinct()
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """``docs`` with one document of each class of near-copies: the one with the smallest doc_id, once."""
     classes = _classes(docs.select("doc_id", "text"), threshold, width)
