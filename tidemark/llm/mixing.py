@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import set_aside
+
 WORD = r"[^\x20\x09-\x0D]+"
 DRAW_LIMIT = 1 << 28  # slots that one draw without replacement can cover
 
@@ -87,7 +89,7 @@ def _measured(docs: DataFrame, weights: Sequence[float], share: float, most: flo
     names = [(i, r.source, r.n, t, 1 + r.docs // 5000) for i, (r, t) in enumerate(zip(found, goal))]
     sources = spark.createDataFrame(names, "_source int, _name string, _source_size long, _target double, _buckets long")
     # A running total within each source, by buckets of a few thousand documents and then across buckets.
-    keyed = sized.join(sources, F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
+    keyed = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
     keyed = keyed.withColumn("_hash", F.xxhash64("doc_id", "text")).withColumn("_bucket", F.pmod("_hash", "_buckets"))
     totals = keyed.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_n"))
     w = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -177,6 +179,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     without words are left out, since a mix is counted in words. Other arguments
     are those of :func:`mix_report`.
     """
+    docs, restored = set_aside(docs, ["doc_id", "text", "source", "n_chars"])
     placed, sources = _measured(docs, weights, share, most)
     slots = block_slots(docs.sparkSession, sources, block, per_shard, seed)
     stretches = _taken(placed.drop("text"), slots, block).groupBy("_source", "_start", "_pass").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("_parts"))
@@ -200,4 +203,4 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     joined = placed.where(F.col("_size") > 0).join(stretches.hint("merge"), ["_source", "_start"]).withColumn("text", cut("text", "_size", "_parts"))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+    return restored(joined)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.components import connected_components
+from tidemark.llm.columns import set_aside
 from tidemark.sources.checkpoint import checkpointed
 
 BANDS, ROWS = 14, 4
@@ -325,5 +326,6 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     """``docs`` with one document of each class of near-copies: the one with the smallest doc_id, once."""
     classes = _classes(docs.select("doc_id", "text"), threshold, width)
     stay = classes.where("_row = _keeper").select("_row").distinct()
+    docs, restored = set_aside(docs, ["doc_id", "text"])
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(stay, "_row", "left_semi")
-    return rows.dropDuplicates(["_row"]).select(*docs.columns)
+    return restored(rows.dropDuplicates(["_row"]))

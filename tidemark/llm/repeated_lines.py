@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import set_aside
 from tidemark.sources.checkpoint import checkpointed
 
 SEGMENT = 1 << 16  # bytes of a filter that are merged as one row
@@ -123,7 +124,8 @@ def drop_repeated_lines(
         raise ValueError("min_docs must be at least 2")
     size = min(max_filter_bits, max(1 << 16, 1 << (64 * docs.count()).bit_length()))
     shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs, min_chars, size).tobytes())
-    docs = docs.drop("n_lines", "n_dropped").withColumn("_row", F.xxhash64("doc_id", "text"))
+    docs, restored = set_aside(docs.drop("n_lines", "n_dropped"), ["doc_id", "text"])
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         twice = np.unpackbits(np.frombuffer(shared.value, dtype=np.uint8)).view(bool)
@@ -176,6 +178,5 @@ def drop_repeated_lines(
             rows.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    cols = [F.col("_new.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "_row"]
     joined = docs.join(dropped, "_row", "left").withColumn("_new", without("text", "_keys", "_firsts"))
-    return joined.select(*cols, "_new.n_lines", "_new.n_dropped")
+    return restored(joined.withColumn("text", F.col("_new.text")), "_new.n_lines", "_new.n_dropped")

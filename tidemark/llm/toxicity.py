@@ -2,12 +2,14 @@
 
 The kernel compares words by the letters they share in order, with gaps, so an
 insult keeps its likeness when characters are put into it, when look-alike
-digits replace letters, or when it is inflected. Landmark words (the Nyström
-method) turn the kernel into a short feature vector for each distinct word.
+digits replace letters, or when it is inflected. Letters that stand apart are
+read as one word too. Landmark words (the Nyström method) turn the kernel into a
+short feature vector for each distinct word.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 import unicodedata
 import zlib
@@ -19,12 +21,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CODES = 32  # 0: none, 1 to 26: letters, 27: other letters, 28: digits, 29: the start of a word
+CODES = 32  # 0: none, 1 to 26: letters, 27: other letters, 28: digits, 29 and 30: the start and the end of a word
+CODE_OF = np.zeros(129, dtype=np.int32)
+CODE_OF[97:123], CODE_OF[48:58], CODE_OF[[128, ord("^"), ord("`")]] = range(1, 27), 28, (27, 29, 30)
 LOOKALIKES = str.maketrans("013457@$€|", "oieastasei")
-DECAY = 0.6  # weight of each skipped character
+DECAY = 0.5  # weight of each skipped character
 #: Offsets of the second and third letter of a subsequence from its first.
 GAPS = [(i, j) for j in range(2, 5) for i in range(1, j)]
 _MARKS = re.compile(r"[\W_]+")
+_SPELLED = re.compile(r"(?<!\S)(?:\S\s{1,3}){2,40}\S(?!\S)")
+#: A landmark counts as an insult beyond doubt from this share of the toxic texts on, if it stands in so few others.
+SURE, ELSEWHERE = 0.05, 0.1
+LIKENESS = 0.55  # to such an insult, which a disguised one has at least
 
 
 def fold(word: str) -> str:
@@ -39,12 +47,12 @@ def fold(word: str) -> str:
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The character codes of all words, each begun by a start mark and ended by zeros, and where each begins."""
+    """The character codes of all words, each between marks and followed by zeros, and where each begins."""
     pad = "\0" * 6
-    raw = np.frombuffer("".join("^" + w + pad for w in words).encode("utf-32-le"), dtype="<u4")
-    codes = np.where((raw >= 97) & (raw <= 122), raw - 96, np.where(raw >= 128, 27, np.where((raw >= 48) & (raw <= 57), 28, np.where(raw == 94, 29, 0))))
-    starts = np.concatenate([[0], np.cumsum([len(w) + 7 for w in words])[:-1]])
-    return codes.astype(np.int32), starts
+    raw = np.frombuffer("".join("^" + w + "`" + pad for w in words).encode("utf-32-le"), dtype="<u4")
+    codes = CODE_OF[np.minimum(raw, 128)]
+    starts = np.concatenate([[0], np.cumsum([len(w) + 8 for w in words])[:-1]])
+    return codes, starts
 
 
 def _sums(words: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,14 +94,27 @@ class Model:
     slope: float = 1.0
     shift: float = 0.0
     sharpness: float = 4.0
+    #: By landmark: the likeness from which on a word counts as that insult in disguise, and the margin it then has.
+    limits: np.ndarray | None = None
+    own: np.ndarray | None = None
 
-    def kernel(self, words: list[str]) -> np.ndarray:
+    def likeness(self, words: list[str]) -> np.ndarray:
+        """The normalised string kernel, from 0 to 1, of words and landmarks."""
         sums, norms = _sums(words, self.table)
-        return np.exp(self.sharpness * (np.minimum(sums / norms[:, None], 1) - 1))
+        return np.minimum(sums / norms[:, None], 1)
+
+    def kernel(self, words: list[str]) -> np.ndarray:
+        return np.exp(self.sharpness * (self.likeness(words) - 1))
 
     def margins(self, words: list[str], block: int = 128) -> np.ndarray:
-        parts = [self.kernel(words[i : i + block]) @ self.weights for i in range(0, len(words), block)]
-        return np.concatenate(parts) + self.bias if parts else np.zeros(0)
+        parts = []
+        for i in range(0, len(words), block):
+            alike = self.likeness(words[i : i + block])
+            part = np.exp(self.sharpness * (alike - 1)) @ self.weights + self.bias
+            if self.limits is not None:
+                part = np.maximum(part, np.where(alike >= self.limits, self.own, -np.inf).max(axis=1))
+            parts.append(part)
+        return np.concatenate(parts) if parts else np.zeros(0)
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
@@ -119,10 +140,12 @@ def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, c: float = 20.0, step
     return w[:-1], float(w[-1])
 
 
-def _disguised(word: str) -> list[str]:
-    """An insult as it may be written to get past a filter: with one more character at each place inside it."""
-    draw = zlib.crc32(word.encode())
-    return [f"{word[:i]}{chr(97 + (draw + 7 * i) % 26)}{word[i:]}" for i in range(1, len(word))] if len(word) > 4 else []
+def words_of(text: str | None) -> set[str]:
+    """The distinct words of a text, and those spelled out with spaces between their letters."""
+    words = set((text or "").split())
+    if sum(len(w) == 1 for w in words) > 2:
+        words.update("".join(run.split()) for run in _SPELLED.findall(text))
+    return words
 
 
 def fit(texts: list[str | None], labels: list[int], landmarks: int = 96, max_words: int = 60_000, rounds: int = 4) -> Model:
@@ -134,8 +157,8 @@ def fit(texts: list[str | None], labels: list[int], landmarks: int = 96, max_wor
     examples of what isn't.
     """
     labels = np.asarray(labels)
-    bags = [sorted({fold(w) for w in (t or "").split()} - {""}) for t in texts]
-    if not (0 < labels.sum() < len(labels)) or not any(bags):
+    bags = [sorted({fold(w) for w in words_of(t)} - {""}) for t in texts]
+    if {bool(y) for bag, y in zip(bags, labels) if bag} != {True, False}:
         share = float(labels.mean()) if len(labels) else 0.0
         return Model(_profile(["a"]), np.zeros(1), 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     seen = pd.Series([w for bag in bags for w in bag]).value_counts()
@@ -162,16 +185,19 @@ def fit(texts: list[str | None], labels: list[int], landmarks: int = 96, max_wor
         others = [i for k, y in zip(known, labels) if not y and len(k) for i in k[np.argsort(-score[k])[:6]]]
         good, n_good = np.unique(others, return_counts=True)
         bad, n_bad = np.unique(insults, return_counts=True)
-        # Insults that stand in several texts are taught in disguise as well.
-        common = np.argsort(-n_bad, kind="stable")[:200]
-        masks = [m for i in common if n_bad[i] > 1 for m in _disguised(vocabulary[bad[i]])]
-        disguised = model.kernel(masks) @ whiten if masks else features[:0]
-        x = np.vstack([features[np.concatenate([bad, good])], disguised])
-        y = np.concatenate([np.ones(len(bad)), -np.ones(len(good)), np.ones(len(masks))])
-        weight = np.concatenate([n_bad / n_bad.sum(), n_good / n_good.sum(), np.full(len(masks), 1 / max(1, len(masks)))]) * min(len(insults), len(others))
+        x = features[np.concatenate([bad, good])]
+        y = np.concatenate([np.ones(len(bad)), -np.ones(len(good))])
+        weight = np.concatenate([n_bad / n_bad.sum(), n_good / n_good.sum()]) * min(len(insults), len(others))
         w, model.bias = _svm(x, y, weight)
         score = features @ w + model.bias
     model.weights = whiten @ w
+    # No clean word of the sample is as like an insult as a disguised one has to be.
+    sure = (toxic[chosen] >= max(3, SURE * labels.sum())) & (seen[chosen] - toxic[chosen] <= ELSEWHERE * seen[chosen])
+    clean = seen.index[toxic < seen].tolist()
+    nearest = np.max([model.likeness(clean[i : i + 128]).max(axis=0) for i in range(0, len(clean), 128)], axis=0, initial=0)
+    if sure.any():
+        model.own = np.full(len(chosen), model.margins(chosen)[sure].max())
+        model.limits = np.where(sure, np.maximum(nearest + 0.02, LIKENESS), 2.0).astype(np.float32)
     best = np.array([score[k].max() if len(k) else model.bias - 1 for k in known])
     model.slope, model.shift = _calibrate(best, labels)
     return model
@@ -192,8 +218,9 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> Model:
     """Fit a model on about ``per_label`` labelled documents of each label, drawn by a hash of doc_id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; nulls are left out, and a
-    document labelled both ways is toxic). The sample's texts are read on the
-    driver, so ``per_label`` bounds its memory.
+    document labelled both ways is toxic). One task fits the model, and
+    ``per_label`` bounds the texts it holds. An empty sample gives a model that
+    finds nothing toxic.
     """
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("_toxic")).where(F.col("_toxic").isin(0, 1))
     sizes = {r["_toxic"]: r["n"] for r in labels.groupBy("_toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -202,8 +229,15 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> Model:
     if not drawn:
         return fit([], [])
     drawn = labels.where(drawn[0] if len(drawn) == 1 else drawn[0] | drawn[1])
-    rows = docs.select("doc_id", "text").join(drawn, "doc_id").toPandas().sort_values(["doc_id", "text"])
-    return fit(rows["text"].tolist(), rows["_toxic"].tolist())
+    # Its ids are few, so Spark sends them to the texts instead of shuffling these.
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+    def fitted(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "text"])
+        return pd.DataFrame({"model": [pickle.dumps(fit(rows["text"].tolist(), rows["_toxic"].tolist()))]})
+
+    found = sample.groupBy().applyInPandas(fitted, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else fit([], [])
 
 
 def score(docs: DataFrame, model: Model, cache_words: int = 500_000) -> DataFrame:
@@ -220,7 +254,7 @@ def score(docs: DataFrame, model: Model, cache_words: int = 500_000) -> DataFram
         for batch in batches:
             out = []
             for start in range(0, len(batch), 256):
-                bags = [set((text or "").split()) for text in batch.iloc[start : start + 256]]
+                bags = [words_of(text) for text in batch.iloc[start : start + 256]]
                 if len(margin) > cache_words:
                     margin.clear()
                 new = sorted(set().union(*bags) - margin.keys())
