@@ -26,7 +26,8 @@ from tidemark.llm.toxicity import score, train
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the classifier, trained on ``<root>/labels.parquet``, doesn't find toxic."""
     model = train(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return score(docs, model).where(F.col("score") < 0.5).select(*docs.columns)
+    scored = score(docs.select("text", F.struct("*").alias("_document")), model)
+    return scored.where(F.col("score") < 0.5).select("_document.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
