@@ -14,12 +14,13 @@ _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class Encoder(dict):
-    """Encodes texts to little-endian unsigned 32-bit ids; special tokens' strings are ordinary text.
+    """Encodes texts to little-endian unsigned 32-bit ids, as the library does without adding special tokens.
 
     It is a cache from a piece of text to the bytes of its ids. Byte-level and
     word-level BPE never merge across a gap between words, so a text's ids are
-    its pieces' ids joined; each distinct piece is encoded once per task. Other
-    tokenizers encode the text as a whole. At ``limit`` pieces the cache starts
+    its pieces' ids joined; each distinct piece is encoded once per task. With other
+    tokenizers, and where a text spells out an added token such as an end mark,
+    the text is encoded as a whole. At ``limit`` pieces the cache starts
     anew, which bounds its memory.
     """
 
@@ -27,7 +28,7 @@ class Encoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.limit = limit
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -65,6 +66,8 @@ class Encoder(dict):
         """The ids of a text; none for a null or empty one."""
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return self.whole(text)
         if self.drops_space:
             return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
         if not self.keeps_space:
