@@ -234,10 +234,10 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> Model:
 
     def fitted(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "text"])
-        return pd.DataFrame({"model": [pickle.dumps(fit(rows["text"].tolist(), rows["_toxic"].tolist()))]})
+        return pd.DataFrame({"model": [pickle.dumps(vars(fit(rows["text"].tolist(), rows["_toxic"].tolist())))]})
 
     found = sample.groupBy().applyInPandas(fitted, "model binary").collect()
-    return pickle.loads(found[0]["model"]) if found else fit([], [])
+    return Model(**pickle.loads(found[0]["model"])) if found else fit([], [])
 
 
 def score(docs: DataFrame, model: Model, cache_words: int = 500_000) -> DataFrame:
