@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidemark.operators.state import customers_current, events_dedup, merge_latest
+from tidemark.operators.state import events_dedup, merge_latest
 from tidemark.sources.tables import read_source
 
 
@@ -10,19 +10,6 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_customer_merge_order_and_replay(spark, data_dir):
-    src = read_source(spark, f"{data_dir}/odd", "customers")
-    drops = [r.drop_file for r in src.select("drop_file").distinct().orderBy("drop_file").collect()]
-    half = set(drops[: len(drops) // 2])
-    early = src.where(F.col("drop_file").isin(list(half)))
-    late = src.where(~F.col("drop_file").isin(list(half)))
-    all_at_once = customers_current(src)
-    forward = customers_current(late, customers_current(early))
-    backward = customers_current(early, customers_current(late))
-    replayed = customers_current(src, all_at_once)
-    assert _rows(forward) == _rows(all_at_once) == _rows(backward) == _rows(replayed)
-
-
 def test_merge_never_takes_older_version(spark):
     cur = spark.createDataFrame([(1, "new", 20), (2, "b", 5)], "k long, v string, t long")
     upd = spark.createDataFrame([(1, "old", 10), (3, "c", 1)], "k long, v string, t long")

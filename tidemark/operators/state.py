@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.categories import canonical_column
@@ -18,6 +18,7 @@ from tidemark.functions.texttime import parse_time, text_date, time_form, utc_in
 from tidemark.operators.prepared import EVENT_COLUMNS, events_once, invoices_now, tickets_now
 from tidemark.operators.sequences import change_points
 from tidemark.operators.versions import first_copy
+from tidemark.sources.published import merge, read_published
 from tidemark.sources.tables import replace_partitions
 
 CUSTOMER_COLUMNS = [
@@ -67,10 +68,16 @@ def merge_latest(current: DataFrame | None, updates: DataFrame, key: str, order_
     )
 
 
-def customers_current(customers: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def customers_current(customers: DataFrame) -> DataFrame:
     """One cleaned row per customer: its newest version, with ``updated_at`` = its landed_at."""
-    cleaned = clean_customers(customers).withColumnRenamed("landed_at", "updated_at")
-    return merge_latest(current, cleaned, "customer_id", "updated_at")
+    newest = merge_latest(None, customers.select(*CUSTOMER_COLUMNS, "landed_at"), "customer_id", "landed_at")
+    return clean_customers(newest).withColumnRenamed("landed_at", "updated_at")
+
+
+def merge_customers(spark: SparkSession, store: str, drop: DataFrame, parts: int = 64) -> int:
+    """Merge a drop of customer rows into the stored table ``customers``; returns the parts rewritten."""
+    combine = lambda stored, new: merge_latest(stored, new, "customer_id", "updated_at")
+    return merge(spark, store, "customers", customers_current(drop), "customer_id", combine, parts)
 
 
 def customer_history_scd2(customers: DataFrame) -> DataFrame:
@@ -87,6 +94,39 @@ def customer_history_scd2(customers: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def merge_customer_history(spark: SparkSession, store: str, drop: DataFrame, parts: int = 64) -> int:
+    """Merge a drop of customer rows into the stored table ``customer_history``; returns the parts rewritten.
+
+    A customer's open version is closed when its successor lands. Each stored
+    version also keeps when equal rows landed again (``landings``), so that a
+    row that lands late can split it. Read it with :func:`stored_history`.
+    """
+    ordered = Window.partitionBy("customer_id").orderBy("landed_at")
+
+    def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        # A customer has one row for each drop that names it, at most.
+        rows = new
+        if stored is not None:
+            rows = rows.unionByName(stored.select(*CUSTOMER_COLUMNS, F.explode("landings").alias("landed_at")))
+        rows = rows.dropDuplicates(["customer_id", "landed_at"]).withColumn("_version", F.struct(*CLEAN_COLUMNS))
+        changed = ~F.lag("_version").over(ordered).eqNullSafe(F.col("_version"))
+        rows = rows.withColumn("_number", F.sum(changed.cast("int")).over(ordered))
+        versions = rows.groupBy("customer_id", "_number").agg(
+            F.first("_version").alias("_version"), F.array_sort(F.collect_list("landed_at")).alias("landings")
+        )
+        closed = F.lead(F.col("landings")[0]).over(Window.partitionBy("customer_id").orderBy("_number"))
+        return versions.withColumn("valid_to", closed).select("customer_id", "_version.*", "landings", "valid_to")
+
+    return merge(spark, store, "customer_history", clean_customers(drop), "customer_id", combine, parts)
+
+
+def stored_history(spark: SparkSession, store: str) -> DataFrame:
+    """The stored customer history in the columns of :func:`customer_history_scd2`."""
+    return read_published(spark, store, "customer_history").select(
+        *CUSTOMER_COLUMNS, F.col("landings")[0].alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )
+
+
 def ticket_current_state(tickets: DataFrame) -> DataFrame:
     """One row per ticket: its newest snapshot, listed categories, parsed creation time,
     the number of distinct versions and the first and last arrival."""
@@ -119,6 +159,51 @@ def invoice_current_state(invoices: DataFrame) -> DataFrame:
     )
 
 
+def _merge_snapshots(spark: SparkSession, store: str, name: str, drop: DataFrame, state_of, key: str, parts: int) -> int:
+    """Merge rows by ``key`` where the newest snapshot wins; ``landings`` keeps when each version landed."""
+    landings = drop.groupBy(key).agg(F.collect_set("landed_at").alias("landings"))
+
+    def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if stored is None else stored.unionByName(new)
+        others = [c for c in rows.columns if c not in (key, "landings")]
+        found = rows.groupBy(key).agg(
+            F.max_by(F.struct(*others), "last_landed_at").alias("_row"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("landings")))).alias("landings"),
+        )
+        return found.select(key, "_row.*", "landings")
+
+    changes = state_of(drop).drop("versions", "first_landed_at").join(landings, key)
+    return merge(spark, store, name, changes, key, combine, parts)
+
+
+def merge_tickets(spark: SparkSession, store: str, drop: DataFrame, parts: int = 64) -> int:
+    """Merge a drop of ticket snapshots into the stored table ``tickets``; returns the parts rewritten."""
+    return _merge_snapshots(spark, store, "tickets", drop, ticket_current_state, "ticket_id", parts)
+
+
+def merge_invoices(spark: SparkSession, store: str, drop: DataFrame, parts: int = 64) -> int:
+    """Merge a drop of invoice exports into the stored table ``invoices``; returns the parts rewritten."""
+    return _merge_snapshots(spark, store, "invoices", drop, invoice_current_state, "invoice_id", parts)
+
+
+def stored_tickets(spark: SparkSession, store: str) -> DataFrame:
+    """The stored tickets in the columns of :func:`ticket_current_state`."""
+    rows = read_published(spark, store, "tickets")
+    return rows.select(
+        "ticket_id", "customer_id", "priority", "status", "category", "created_at", "resolution_hours",
+        F.size("landings").cast("long").alias("versions"), F.col("landings")[0].alias("first_landed_at"), "last_landed_at",
+    )
+
+
+def stored_invoices(spark: SparkSession, store: str) -> DataFrame:
+    """The stored invoices in the columns of :func:`invoice_current_state`."""
+    rows = read_published(spark, store, "invoices")
+    return rows.select(
+        "invoice_id", "customer_id", "invoice_time", "amount", "payment_status",
+        F.size("landings").cast("long").alias("versions"), "last_landed_at",
+    )
+
+
 def events_dedup(events: DataFrame) -> DataFrame:
     """One row per event_id: contract columns, earliest arrival and number of copies."""
     return first_copy(events.select(*EVENT_COLUMNS, "landed_at"), "event_id")

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tidemark.contracts import SOURCES, contracts_from_table
 from tidemark.functions.lineage import new_batch_id, with_batch_id, with_ingested_at
+from tidemark.functions.texttime import utc_date
 from tidemark.operators import billing, customers, quality, state, support, synthetic, usage
+from tidemark.sources.checkpoint import new_folder
+from tidemark.sources.published import read_published
 from tidemark.sources.tables import read_source
 
 # Fixed reference times of the jobs, in UTC: the receivables date, the
@@ -75,20 +78,29 @@ def schema_conformance(spark, root):
 
 # -- current state and history -------------------------------------------
 
+def _merged(spark, rows, store, merge):
+    """Merge a source into the tables of ``store`` as it landed: all earlier days, then the last one."""
+    last_day = utc_date(F.lit(rows.agg(F.max("landed_at")).first()[0]))
+    for drop in (rows.where(utc_date(F.col("landed_at")) < last_day), rows.where(utc_date(F.col("landed_at")) >= last_day)):
+        merge(spark, store, drop)
+    return store
+
+
 def customers_current(spark, root):
-    return state.customers_current(_src(spark, root, "customers"))
+    store = _merged(spark, _src(spark, root, "customers"), new_folder(spark, "current"), state.merge_customers)
+    return read_published(spark, store, "customers")
 
 
 def customer_history_scd2(spark, root):
-    return state.customer_history_scd2(_src(spark, root, "customers"))
+    return state.stored_history(spark, _merged(spark, _src(spark, root, "customers"), new_folder(spark, "history"), state.merge_customer_history))
 
 
 def ticket_current_state(spark, root):
-    return state.ticket_current_state(_src(spark, root, "support_tickets"))
+    return state.stored_tickets(spark, _merged(spark, _src(spark, root, "support_tickets"), new_folder(spark, "current"), state.merge_tickets))
 
 
 def invoice_current_state(spark, root):
-    return state.invoice_current_state(_src(spark, root, "invoices"))
+    return state.stored_invoices(spark, _merged(spark, _src(spark, root, "invoices"), new_folder(spark, "current"), state.merge_invoices))
 
 
 def events_dedup(spark, root):

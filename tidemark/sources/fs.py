@@ -61,3 +61,34 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Put the file ``src`` in the place of ``dst``, so that readers find the old or the new one."""
+    jvm = _jvm(spark)
+    gateway = spark.sparkContext._gateway
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    target = filesystem(spark, dst).makeQualified(_path(spark, dst))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(filesystem(spark, src).makeQualified(_path(spark, src)), target, options)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None where there is none."""
+    fs = filesystem(spark, path)
+    if not fs.exists(_path(spark, path)):
+        return None
+    stream = fs.open(_path(spark, path))
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder, sorted; none where it doesn't exist."""
+    if not exists(spark, path):
+        return []
+    return sorted(s.getPath().getName() for s in filesystem(spark, path).listStatus(_path(spark, path)) if s.isDirectory())
