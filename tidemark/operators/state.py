@@ -33,6 +33,8 @@ CUSTOMER_COLUMNS = [
     "is_active",
 ]
 CLEAN_COLUMNS = CUSTOMER_COLUMNS[1:]
+TICKET_COLUMNS = ["ticket_id", "customer_id", "priority", "status", "category", "created_at", "resolution_hours"]
+INVOICE_COLUMNS = ["invoice_id", "customer_id", "invoice_date", "amount", "payment_status"]
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
@@ -76,8 +78,8 @@ def customers_current(customers: DataFrame) -> DataFrame:
 
 def merge_customers(spark: SparkSession, store: str, drop: DataFrame, parts: int = 64) -> int:
     """Merge a drop of customer rows into the stored table ``customers``; returns the parts rewritten."""
-    combine = lambda stored, new: merge_latest(stored, new, "customer_id", "updated_at")
-    return merge(spark, store, "customers", customers_current(drop), "customer_id", combine, parts)
+    combine = lambda stored, new: merge_latest(stored, customers_current(new), "customer_id", "updated_at")
+    return merge(spark, store, "customers", drop, "customer_id", combine, parts)
 
 
 def customer_history_scd2(customers: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def merge_customer_history(spark: SparkSession, store: str, drop: DataFrame, par
 
     def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
         # A customer has one row for each drop that names it, at most.
-        rows = new
+        rows = clean_customers(new)
         if stored is not None:
             rows = rows.unionByName(stored.select(*CUSTOMER_COLUMNS, F.explode("landings").alias("landed_at")))
         rows = rows.dropDuplicates(["customer_id", "landed_at"]).withColumn("_version", F.struct(*CLEAN_COLUMNS))
@@ -117,7 +119,7 @@ def merge_customer_history(spark: SparkSession, store: str, drop: DataFrame, par
         closed = F.lead(F.col("landings")[0]).over(Window.partitionBy("customer_id").orderBy("_number"))
         return versions.withColumn("valid_to", closed).select("customer_id", "_version.*", "landings", "valid_to")
 
-    return merge(spark, store, "customer_history", clean_customers(drop), "customer_id", combine, parts)
+    return merge(spark, store, "customer_history", drop, "customer_id", combine, parts)
 
 
 def stored_history(spark: SparkSession, store: str) -> DataFrame:
@@ -159,12 +161,18 @@ def invoice_current_state(invoices: DataFrame) -> DataFrame:
     )
 
 
-def _merge_snapshots(spark: SparkSession, store: str, name: str, drop: DataFrame, state_of, key: str, parts: int) -> int:
-    """Merge rows by ``key`` where the newest snapshot wins; ``landings`` keeps when each version landed."""
-    landings = drop.groupBy(key).agg(F.collect_set("landed_at").alias("landings"))
+def _merge_snapshots(spark: SparkSession, store: str, name: str, drop: DataFrame, columns: list, parts: int) -> int:
+    """Merge rows by their first column, where the newest snapshot wins; ``columns`` clean it.
+
+    ``landings`` keeps when each version landed.
+    """
+    key = drop.columns[0]
 
     def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-        rows = new if stored is None else stored.unionByName(new)
+        newest = F.max_by(F.struct(*[c for c in new.columns if c != key]), "landed_at").alias("_row")
+        chosen = new.groupBy(key).agg(newest, F.collect_set("landed_at").alias("landings")).select(key, "_row.*", "landings")
+        rows = chosen.select(key, *columns, F.col("landed_at").alias("last_landed_at"), "landings")
+        rows = rows if stored is None else stored.unionByName(rows)
         others = [c for c in rows.columns if c not in (key, "landings")]
         found = rows.groupBy(key).agg(
             F.max_by(F.struct(*others), "last_landed_at").alias("_row"),
@@ -172,18 +180,23 @@ def _merge_snapshots(spark: SparkSession, store: str, name: str, drop: DataFrame
         )
         return found.select(key, "_row.*", "landings")
 
-    changes = state_of(drop).drop("versions", "first_landed_at").join(landings, key)
-    return merge(spark, store, name, changes, key, combine, parts)
+    return merge(spark, store, name, drop, key, combine, parts)
 
 
 def merge_tickets(spark: SparkSession, store: str, drop: DataFrame, parts: int = 64) -> int:
     """Merge a drop of ticket snapshots into the stored table ``tickets``; returns the parts rewritten."""
-    return _merge_snapshots(spark, store, "tickets", drop, ticket_current_state, "ticket_id", parts)
+    listed = [canonical_column(c).alias(c) for c in ("priority", "status", "category")]
+    columns = [F.col("customer_id").cast("long").alias("customer_id"), *listed, parse_time(F.col("created_at")).alias("created_at"), "resolution_hours"]
+    return _merge_snapshots(spark, store, "tickets", drop.select(*TICKET_COLUMNS, "landed_at"), columns, parts)
 
 
 def merge_invoices(spark: SparkSession, store: str, drop: DataFrame, parts: int = 64) -> int:
     """Merge a drop of invoice exports into the stored table ``invoices``; returns the parts rewritten."""
-    return _merge_snapshots(spark, store, "invoices", drop, invoice_current_state, "invoice_id", parts)
+    columns = [
+        F.col("customer_id").cast("long").alias("customer_id"), parse_time(F.col("invoice_date")).alias("invoice_time"), "amount",
+        canonical_column("payment_status").alias("payment_status"),
+    ]
+    return _merge_snapshots(spark, store, "invoices", drop.select(*INVOICE_COLUMNS, "landed_at"), columns, parts)
 
 
 def stored_tickets(spark: SparkSession, store: str) -> DataFrame:
