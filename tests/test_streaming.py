@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from tidemark.sources.published import read_published
 from tidemark.streaming import files as streams
 
 SCHEMA = StructType(
@@ -62,7 +63,7 @@ def test_dedup_stream_keeps_earliest_copy(spark, workdir):
 def test_usage_totals_stream(spark, workdir):
     src, table, ck = f"{workdir}/in", f"{workdir}/totals", f"{workdir}/ck"
     _two_rounds(src, lambda: streams.usage_totals_stream(spark, src, SCHEMA, table, ck))
-    got = {r.customer_id: (r.events, r.total_duration_seconds) for r in spark.read.parquet(table).collect()}
+    got = {r.customer_id: (r.events, r.total_duration_seconds) for r in read_published(spark, table, "usage_totals").collect()}
     assert got == {7: (2, 30), 8: (2, 100)}
 
 
@@ -75,7 +76,7 @@ def test_files_with_old_dates_are_counted(spark, workdir):
         streams.run_available(streams.dedup_events_stream(spark, src, SCHEMA, f"{workdir}/dedup", f"{workdir}/ck1", "file:" + src))
         streams.run_available(streams.usage_totals_stream(spark, src, SCHEMA, f"{workdir}/totals", f"{workdir}/ck2"))
     assert sorted(r.event_id for r in spark.read.parquet(f"{workdir}/dedup").collect()) == [1, 2]
-    assert [(r.customer_id, r.events, r.total_duration_seconds) for r in spark.read.parquet(f"{workdir}/totals").collect()] == [(7, 2, 11)]
+    assert [(r.customer_id, r.events, r.total_duration_seconds) for r in read_published(spark, f"{workdir}/totals", "usage_totals").collect()] == [(7, 2, 11)]
 
 
 def test_large_ids_survive_beside_unreadable_ones(spark, workdir):

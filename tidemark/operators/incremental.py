@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.ingest import stamp
 from tidemark.sources import fs
-from tidemark.sources.csv import read_csv
+from tidemark.sources.csv import read_csv_typed
 from tidemark.functions.texttime import utc_instant
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def write_batch(spark: SparkSession, files: list[str], schema: StructType, table
     """Write the batch's files with lineage into its own partition, replacing it."""
     if not files:
         return
-    rows = stamp(read_csv(spark, files, schema), batch_id).withColumn("batch", F.lit(batch_id))
+    rows = stamp(read_csv_typed(spark, files, schema), batch_id).withColumn("batch", F.lit(batch_id))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -68,7 +68,6 @@ def ingest_table(
     batch_id: str,
     at: dt.datetime | None = None,
     format: str = "parquet",
-    **read_options,
 ) -> LoadResult:
     """Scan, stamp, count and replace one landed table, as one Spark job.
 
@@ -79,7 +78,7 @@ def ingest_table(
     output_path = f"{landed_root.rstrip('/')}/{name}"
     log.info("ingest start table=%s batch_id=%s", name, batch_id)
     try:
-        df = stamp(read_raw(spark, raw_root, name, contracts, **read_options), batch_id, at)
+        df = stamp(read_raw(spark, raw_root, name, contracts), batch_id, at)
         df, obs = counted(df)
         replace_table(df, output_path, format=format)
         rows = int(obs.get["rows"])
@@ -100,7 +99,6 @@ def ingest_all(
     batch_id: str | None = None,
     at: dt.datetime | None = None,
     format: str = "parquet",
-    **read_options,
 ) -> DataFrame:
     """Land several sources in order under one batch id; returns what was landed.
 
@@ -113,7 +111,7 @@ def ingest_all(
         contract_for(contracts, n)
     batch_id = batch_id or new_batch_id()
     results = [
-        ingest_table(spark, n, raw_root, landed_root, contracts, batch_id, at, format, **read_options)
+        ingest_table(spark, n, raw_root, landed_root, contracts, batch_id, at, format)
         for n in names
     ]
     return spark.createDataFrame(

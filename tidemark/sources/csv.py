@@ -1,16 +1,11 @@
 """CSV sources and sinks.
 
-Landing drops are read record by record. A record ends at a line break outside
-quotes; a quote opens a quoted value only at the start of a field; a carriage
-return before a line break belongs to the break; empty lines between records
-are skipped. So files that mix line endings, hold stray quotes or have values
-that span lines keep all their records, which Spark's own reader can't promise:
-its multi-line mode guesses one line break for a whole file. Each record is then
-parsed on the JVM with ``from_csv``.
-
-Spark splits large files between tasks. A first pass over such files finds out
-at which splits a quoted value is open. ``read_csv`` is Spark's own reader, for
-exports whose form is known.
+Spark's own reader takes landing drops in, with a line feed as the given line
+break: a record ends at one outside quotes, a carriage return before it belongs
+to the break, and empty lines are skipped. So files that mix line endings or have
+values that span lines keep all their records. ``read_csv_records`` gives the text
+of each record besides, for the quarantine of bad ones; it cuts files into records
+itself and splits large ones between tasks.
 
 Field rules, from Spark's parser with the options below: fields bind by
 position, short records are padded with null, extra fields are dropped;
@@ -44,7 +39,9 @@ FIELD_OPTIONS = {
 
 # Files may sit in dated subfolders of a source folder; read them all, with no
 # partition discovery from folder names.
-READ_OPTIONS = {**FIELD_OPTIONS, "header": "true", "multiLine": "true", "recursiveFileLookup": "true"}
+# The line break is given, as Spark would otherwise guess one for a whole file.
+READ_OPTIONS = {**FIELD_OPTIONS, "header": "true", "multiLine": "true", "lineSep": "\n", "recursiveFileLookup": "true"}
+MALFORMED = "_malformed"
 
 # Timestamp text with microseconds and offset, so exports round-trip exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -279,17 +276,32 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     return parsed.withColumn("bad_fields", bad)
 
 
-def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """Typed rows of dirty CSV drops: the contract columns plus ``file_path``.
+def drop_rows(reader, path: str | list[str], schema: StructType) -> DataFrame:
+    """Typed rows of dirty CSV drops by a batch or stream ``reader``, with the file metadata column.
 
     The first record of each file is skipped whatever it holds; every other
-    record is one row, malformed ones included.
+    record is one row, malformed ones included. Records end at a line feed
+    outside quotes. A carriage return before it belongs to the break, so it is
+    taken off the last field, and a line that holds nothing else is no record.
     """
-    records = read_csv_records(spark, path).where(F.col("record_no") > 0)
-    rows = records.select(
-        F.from_csv("raw", _nullable(schema).simpleString(), FIELD_OPTIONS).alias("row"), "file_path"
-    )
-    return rows.select("row.*", "file_path")
+    *others, last = _nullable(schema).fields
+    text = StructType([*others, StructField(last.name, StringType()), StructField(MALFORMED, StringType())])
+    rows = reader.schema(text).options(**READ_OPTIONS, columnNameOfCorruptRecord=MALFORMED).csv(path)
+    if others:
+        # Spark refuses to read the text of malformed records alone, as a plain count would.
+        rows = rows.where(F.col(others[0].name).isNotNull() | F.col(MALFORMED).isNull() | (F.col(MALFORMED) != "\r"))
+    value = F.when(F.endswith(last.name, F.lit("\r")), F.col(last.name).substr(F.lit(1), F.length(last.name) - 1)).otherwise(F.col(last.name))
+    value = F.nullif(value, F.lit(""))
+    if not isinstance(last.dataType, StringType):
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        value = F.from_csv(quoted, StructType([last]).simpleString(), FIELD_OPTIONS)[last.name]
+    return rows.select(*[f.name for f in others], value.alias(last.name), "_metadata")
+
+
+def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Typed rows of dirty CSV drops: the contract columns plus ``file_path``; see :func:`drop_rows`."""
+    rows = drop_rows(spark.read, path, schema)
+    return rows.select(*schema.fieldNames(), F.col("_metadata.file_path").alias("file_path"))
 
 
 def raw_location(spark: SparkSession, raw_root: str, name: str) -> str:
@@ -298,25 +310,12 @@ def raw_location(spark: SparkSession, raw_root: str, name: str) -> str:
     return f"{path}.csv" if not fs.exists(spark, path) and fs.exists(spark, f"{path}.csv") else path
 
 
-def read_raw(
-    spark: SparkSession,
-    raw_root: str,
-    name: str,
-    contracts: dict[str, StructType],
-    known_form: bool = False,
-    **options,
-) -> DataFrame:
+def read_raw(spark: SparkSession, raw_root: str, name: str, contracts: dict[str, StructType]) -> DataFrame:
     """Resolve a source name to its contract and raw location and read it typed, with ``file_path``.
 
-    An unknown name raises ``KeyError`` before anything is read. With
-    ``known_form`` Spark's own reader is used, with ``options``; it is faster,
-    but loses records where a file's line breaks differ.
+    An unknown name raises ``KeyError`` before anything is read.
     """
-    schema = contract_for(contracts, name)
-    location = raw_location(spark, raw_root, name)
-    if known_form:
-        return read_csv(spark, location, schema, **options).select("*", F.col("_metadata.file_path").alias("file_path"))
-    return read_csv_typed(spark, location, schema)
+    return read_csv_typed(spark, raw_location(spark, raw_root, name), contract_for(contracts, name))
 
 
 def write_csv(df: DataFrame, path: str, **options) -> str:

@@ -17,26 +17,19 @@ from pyspark.sql.types import StructType
 from tidemark.functions.categories import canonical_column
 from tidemark.functions.lineage import relative_path
 from tidemark.functions.texttime import parse_time
+from tidemark.operators.state import merge_tickets
 from tidemark.sources import fs
 from tidemark.sources.checkpoint import checkpointed
-from tidemark.sources.csv import READ_OPTIONS, _nullable
-from tidemark.sources.tables import replace_table
-
-STREAM_OPTIONS = {**READ_OPTIONS, "maxFileAge": "365000d"}
-
+from tidemark.sources.csv import drop_rows
+from tidemark.sources.published import merge
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1000) -> DataFrame:
     """Rows of CSV files as they arrive, with ``_source_file`` and ``_arrived_at``."""
-    return (
-        spark.readStream.schema(_nullable(schema))
-        .options(**STREAM_OPTIONS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .csv(path)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_source_file"),
-            F.col("_metadata.file_modification_time").alias("_arrived_at"),
-        )
+    reader = spark.readStream.option("maxFileAge", "365000d").option("maxFilesPerTrigger", max_files_per_trigger)
+    return drop_rows(reader, path, schema).select(
+        *schema.fieldNames(),
+        F.col("_metadata.file_path").alias("_source_file"),
+        F.col("_metadata.file_modification_time").alias("_arrived_at"),
     )
 
 
@@ -144,103 +137,55 @@ def hourly_counts_stream(
 
 
 def usage_totals_stream(
-    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, max_files_per_trigger: int = 1000
+    spark: SparkSession, source: str, schema: StructType, store: str, checkpoint: str, max_files_per_trigger: int = 1000
 ) -> StreamingQuery:
     """Running per-customer totals over events counted once: events, non-negative durations, latest valid time.
 
-    The events counted so far are kept in ``<table>_events``. The totals carry
-    the number of the micro-batch they include, so a replay adds nothing.
+    The totals are the stored table ``usage_totals`` of ``store``, and the events
+    counted so far lie in ``<store>/events``. A micro-batch rewrites only the parts
+    that hold its customers, and a replayed one adds nothing.
     """
     rows = file_stream(spark, source, schema, max_files_per_trigger)
     names = ["event_id", "customer_id", "event_timestamp", "session_duration_seconds"]
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        spark_ = batch.sparkSession
-        once = land_first_copies(batch, epoch_id, names, "event_id", f"{table.rstrip('/')}_events")
-        current = spark_.read.parquet(table) if fs.exists(spark_, table) else None
-        if once is None or current is not None and (current.agg(F.max("epoch")).first()[0] or 0) > epoch_id:
-            return
+    def totals(stored: DataFrame | None, new: DataFrame) -> DataFrame:
         duration = F.col("session_duration_seconds")
-        new = once.where(F.col("customer_id").isNotNull()).select(
+        rows = new.select(
             "customer_id",
             F.lit(1).cast("long").alias("events"),
             F.when(duration >= 0, duration).otherwise(0).cast("long").alias("total_duration_seconds"),
             parse_time(F.col("event_timestamp")).alias("last_event_time"),
         )
-        merged = (new if current is None else new.unionByName(current.drop("epoch"))).groupBy("customer_id").agg(
+        rows = rows if stored is None else stored.unionByName(rows)
+        return rows.groupBy("customer_id").agg(
             F.sum("events").alias("events"),
             F.sum("total_duration_seconds").alias("total_duration_seconds"),
             F.max("last_event_time").alias("last_event_time"),
         )
-        replace_table(merged.withColumn("epoch", F.lit(epoch_id + 1).cast("long")), table)
 
-    return (
-        rows.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        once = land_first_copies(batch, epoch_id, names, "event_id", f"{store.rstrip('/')}/events")
+        if once is not None:
+            merge(batch.sparkSession, store, "usage_totals", once, "customer_id", totals, run=epoch_id)
+
+    return rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def ticket_state_stream(
-    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, max_files_per_trigger: int = 1000
+    spark: SparkSession, source: str, schema: StructType, store: str, checkpoint: str, max_files_per_trigger: int = 1000
 ) -> StreamingQuery:
-    """Keep the current ticket table: each micro-batch is merged by ticket_id and a
-    snapshot replaces the stored one only when it arrived later.
+    """Keep the stored table ``tickets`` of ``store`` current: each micro-batch is merged by ticket_id.
 
-    The table keeps each ticket's distinct arrival times, so merging the same
-    micro-batch twice changes nothing.
+    A snapshot replaces the stored one only when its ``landed_at``, the text time
+    that ``schema`` ends with, is later. Merging a micro-batch again changes nothing.
     """
     rows = file_stream(spark, source, schema, max_files_per_trigger)
-    snaps = rows.select(
-        "ticket_id",
-        F.col("customer_id").cast("long").alias("customer_id"),
-        canonical_column("priority").alias("priority"),
-        canonical_column("status").alias("status"),
-        canonical_column("category").alias("category"),
-        parse_time(F.col("created_at")).alias("created_at"),
-        "resolution_hours",
-        F.col("_arrived_at").alias("landed_at"),
-    )
+    rows = rows.withColumn("landed_at", parse_time(F.col("landed_at")))
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        spark_ = batch.sparkSession
-        versions = batch.where(F.col("ticket_id").isNotNull()).select(
-            "ticket_id",
-            F.struct("landed_at", "customer_id", "priority", "status", "category", "created_at", "resolution_hours").alias("v"),
-            F.array("landed_at").alias("arrivals"),
-        )
-        if fs.exists(spark_, table):
-            cur = spark_.read.parquet(table).select(
-                "ticket_id",
-                F.struct(
-                    F.col("last_landed_at").alias("landed_at"), "customer_id", "priority", "status", "category",
-                    "created_at", "resolution_hours",
-                ).alias("v"),
-                "arrivals",
-            )
-            versions = cur.unionByName(versions)
-        merged = versions.groupBy("ticket_id").agg(
-            F.max_by("v", "v.landed_at").alias("v"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("arrivals")))).alias("arrivals"),
-        )
-        out = merged.select(
-            "ticket_id",
-            "v.customer_id",
-            "v.priority",
-            "v.status",
-            "v.category",
-            "v.created_at",
-            "v.resolution_hours",
-            F.size("arrivals").cast("long").alias("versions"),
-            F.element_at("arrivals", 1).alias("first_landed_at"),
-            F.element_at("arrivals", -1).alias("last_landed_at"),
-            "arrivals",
-        )
-        replace_table(out, table, overwrite_schema=True)
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        merge_tickets(batch.sparkSession, store, batch)
 
-    return (
-        snaps.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    return rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def file_audit_stream(
