@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.contracts import SOURCES, contracts_from_table
 from tidemark.functions.lineage import new_batch_id, with_batch_id, with_ingested_at
 from tidemark.functions.texttime import utc_date
-from tidemark.operators import billing, customers, quality, state, support, synthetic, usage
+from tidemark.operators import billing, conformed, customers, movements, quality, state, support, synthetic, usage
 from tidemark.sources.checkpoint import new_folder
 from tidemark.sources.published import read_published
 from tidemark.sources.tables import read_source
@@ -226,6 +226,19 @@ def customer_360(spark, root):
     return customers.customer_360(s["customers"], s["product_events"], s["support_tickets"], s["invoices"])
 
 
+def customer_monthly_history(spark, root):
+    s = sources(spark, root)
+    return movements.customer_monthly_history(s["customers"], s["product_events"], s["support_tickets"], s["invoices"])
+
+
+def revenue_movement_by_month(spark, root):
+    return movements.revenue_movement_by_month(_src(spark, root, "invoices"))
+
+
+def conformed_tables_refresh(spark, root):
+    return conformed.refresh_conformed(spark, sources(spark, root), new_folder(spark, "conformed"))
+
+
 def customer_rollup(spark, root):
     return customers.customer_rollup(_src(spark, root, "customers"))
 

@@ -439,7 +439,65 @@ FROM v
 WHERE prev IS NULL
    OR prev IS DISTINCT FROM struct_pack(customer_name, email, industry, company_size, country, signup_date, plan_type, is_active)"""
 
+REVENUE_MOVEMENT_BY_MONTH_SQL = f"""WITH {_INV_NOW},
+rev AS (SELECT customer_id, CAST(date_trunc('month', invoice_time) AS DATE) AS m, round(sum(amount), 2) AS amount
+        FROM inv WHERE payment_status = 'Paid' AND billable AND invoice_time IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL),
+months AS (SELECT CAST(unnest(generate_series((SELECT min(m) FROM rev), (SELECT max(m) FROM rev), INTERVAL 1 MONTH)) AS DATE) AS m),
+moved AS (
+  SELECT months.m, c.customer_id, a.amount AS now, b.amount AS before,
+         EXISTS (SELECT 1 FROM rev r WHERE r.customer_id = c.customer_id AND r.m < months.m) AS earlier
+  FROM months CROSS JOIN (SELECT DISTINCT customer_id FROM rev) c
+  LEFT JOIN rev a ON a.customer_id = c.customer_id AND a.m = months.m
+  LEFT JOIN rev b ON b.customer_id = c.customer_id AND b.m = months.m - INTERVAL 1 MONTH
+  WHERE a.amount IS NOT NULL OR b.amount IS NOT NULL)
+SELECT strftime(m, '%Y-%m') AS month,
+       CASE WHEN now IS NULL THEN 'lost' WHEN NOT earlier THEN 'new' WHEN before IS NULL THEN 'returned'
+            WHEN now > before THEN 'grown' WHEN now < before THEN 'shrunk' ELSE 'same' END AS movement,
+       count(*) AS customers, coalesce(sum(before), 0) AS previous_amount, coalesce(sum(now), 0) AS amount
+FROM moved GROUP BY ALL"""
+
+# Each month anew from all rows that had landed by its end.
+CUSTOMER_MONTHLY_HISTORY_SQL = f"""WITH landed AS (
+  SELECT landed_at FROM customers UNION ALL SELECT landed_at FROM product_events
+  UNION ALL SELECT landed_at FROM support_tickets UNION ALL SELECT landed_at FROM invoices),
+months AS (SELECT DISTINCT date_trunc('month', {_utc('landed_at')}) AS m FROM landed),
+c AS (SELECT m, customer_id, {_canon('plan_type')} AS plan_type, is_active
+      FROM months JOIN customers ON {_utc('landed_at')} < m + INTERVAL 1 MONTH
+      QUALIFY row_number() OVER (PARTITION BY m, customer_id ORDER BY landed_at DESC) = 1),
+e AS (SELECT m, customer_id, count(*) AS events FROM (
+        SELECT m, event_id, customer_id FROM months JOIN product_events ON {_utc('landed_at')} < m + INTERVAL 1 MONTH
+        QUALIFY row_number() OVER (PARTITION BY m, event_id ORDER BY landed_at) = 1) GROUP BY ALL),
+t AS (SELECT m, customer_id, count(*) FILTER (status IS DISTINCT FROM 'Resolved') AS open_tickets FROM (
+        SELECT m, ticket_id, customer_id, {_canon('status')} AS status
+        FROM months JOIN support_tickets ON {_utc('landed_at')} < m + INTERVAL 1 MONTH
+        QUALIFY row_number() OVER (PARTITION BY m, ticket_id ORDER BY landed_at DESC) = 1) GROUP BY ALL),
+i AS (SELECT m, customer_id, sum(amount) FILTER (status = 'Paid' AND NOT isnan(amount)) AS paid_amount FROM (
+        SELECT m, invoice_id, customer_id, amount, {_canon('payment_status')} AS status
+        FROM months JOIN invoices ON {_utc('landed_at')} < m + INTERVAL 1 MONTH
+        QUALIFY row_number() OVER (PARTITION BY m, invoice_id ORDER BY landed_at DESC) = 1) GROUP BY ALL)
+SELECT strftime(m, '%Y-%m') AS month, customer_id, plan_type, is_active, coalesce(events, 0) AS events,
+       coalesce(open_tickets, 0) AS open_tickets, coalesce(paid_amount, 0) AS paid_amount
+FROM c LEFT JOIN e USING (m, customer_id) LEFT JOIN t USING (m, customer_id) LEFT JOIN i USING (m, customer_id)"""
+
+
+def _accounted(name: str, versions: str = "DESC") -> str:
+    key = _KEYS[name]
+    unknown = "false" if name == "customers" else "customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers)"
+    return f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS source_rows,
+  (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT {key}, landed_at FROM {name})) AS repeated_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT {key}, landed_at FROM {name})) - count(*) AS other_versions,
+  count(*) FILTER ({unknown}) AS rejected_keys, count(*) FILTER (NOT ({unknown})) AS published_keys
+FROM (SELECT * FROM {name} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY landed_at {versions}) = 1)"""
+
+
+CONFORMED_TABLES_REFRESH_SQL = " UNION ALL ".join(
+    [_accounted("customers"), _accounted("product_events", "ASC"), _accounted("support_tickets"), _accounted("invoices")]
+)
+
 REFERENCE_SQL = {
+    "revenue_movement_by_month": REVENUE_MOVEMENT_BY_MONTH_SQL,
+    "customer_monthly_history": CUSTOMER_MONTHLY_HISTORY_SQL,
+    "conformed_tables_refresh": CONFORMED_TABLES_REFRESH_SQL,
     "null_key_report": NULL_KEY_REPORT_SQL,
     "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
     "orphan_customer_refs": ORPHAN_CUSTOMER_REFS_SQL,
