@@ -11,15 +11,18 @@ what the landed table receives.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.lineage import relative_path, with_batch_id, with_ingested_at
-from tidemark.sources.csv import parse_records, read_csv_records, read_text_files
+from tidemark.contracts import SOURCES
+from tidemark.functions.lineage import new_batch_id, relative_path, with_batch_id, with_ingested_at
+from tidemark.sources import fs
 from tidemark.sources.checkpoint import checkpointed
-from tidemark.sources.tables import replace_table
+from tidemark.sources.csv import parse_records, raw_location, read_csv_records, read_text_files
+from tidemark.sources.tables import read_table, replace_table
 
 REASONS = ("field_count", "bad_value", "null_key")
 
@@ -88,6 +91,31 @@ def land_validated(
     return int(by.get("clean", 0)), int(by.get("quarantined", 0))
 
 
+def land_with_quarantine(
+    spark: SparkSession, raw_root: str, landed_root: str, contracts: dict[str, StructType], batch_id: str | None = None, at: dt.datetime | None = None
+) -> DataFrame:
+    """Land the clean records of all sources and return the stored quarantine of the others.
+
+    All tables carry one batch id. The quarantine, ``<landed_root>/quarantine``, has
+    ``source``, ``file_name`` (relative to the folder that holds ``raw_root``),
+    ``record_no``, ``reason``, ``raw`` and ``batch_id``; a rerun replaces it.
+    """
+    batch_id = batch_id or new_batch_id()
+    files_root = fs.qualified_uri(spark, raw_root.rstrip("/").rpartition("/")[0])
+    kept = []
+    for source in SOURCES:
+        validated = checkpointed(validate_records(read_csv_records(spark, raw_location(spark, raw_root, source)), contracts[source]))
+        replace_table(clean_rows(validated, contracts[source], batch_id, at), f"{landed_root}/{source}")
+        kept.append(
+            quarantined_rows(validated, batch_id).select(
+                F.lit(source).alias("source"), relative_path(F.col("_source_file"), files_root).alias("file_name"),
+                "record_no", "reason", "raw", F.col("_batch_id").alias("batch_id"),
+            )
+        )
+    replace_table(reduce(DataFrame.unionByName, kept), f"{landed_root}/quarantine")
+    return read_table(spark, landed_root, "quarantine")
+
+
 def file_line_stats(spark: SparkSession, path) -> DataFrame:
     """Per file: physical lines and empty lines after the first line.
 

@@ -16,19 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.contracts import contract_for
+from tidemark.functions.categories import allowed_values
+from tidemark.functions.lineage import new_batch_id
 
-# Value lists of the sample data; a repeated entry weights the pick (is_active
-# is True three times in four).
-INDUSTRIES = ["Healthcare", "Finance", "Manufacturing", "Retail", "Technology"]
-COMPANY_SIZES = ["Small", "Mid-Market", "Enterprise"]
-COUNTRIES = ["US", "Canada", "UK", "Germany", "India"]
-PLANS = ["Free", "Pro", "Business", "Enterprise"]
+# A repeated entry weights the pick: is_active is True three times in four.
 ACTIVE_WEIGHTS = [True, True, True, False]
-EVENT_TYPES = ["login", "dashboard_view", "api_call", "report_export", "model_run"]
-PRIORITIES = ["Low", "Medium", "High", "Critical"]
-STATUSES = ["Open", "Resolved", "Pending", "Escalated"]
-CATEGORIES = ["Billing", "Product Bug", "Access", "Performance", "Data Quality"]
-PAYMENT_STATUSES = ["Paid", "Pending", "Failed"]
 
 # Default sizes of the sample tables and the customer range facts draw from.
 DEFAULT_ROWS = {"customers": 1000, "product_events": 9999, "support_tickets": 2999, "invoices": 4999}
@@ -84,11 +76,11 @@ def generate_customers(
         F.col("id").alias("customer_id"),
         F.format_string("Customer %d", F.col("id")).alias("customer_name"),
         F.format_string("customer%d@example.com", F.col("id")).alias("email"),
-        pick(seed, t, "industry", INDUSTRIES).alias("industry"),
-        pick(seed, t, "company_size", COMPANY_SIZES).alias("company_size"),
-        pick(seed, t, "country", COUNTRIES).alias("country"),
+        pick(seed, t, "industry", allowed_values("industry")).alias("industry"),
+        pick(seed, t, "company_size", allowed_values("company_size")).alias("company_size"),
+        pick(seed, t, "country", allowed_values("country")).alias("country"),
         F.date_sub(F.lit(at.date()), uniform_int(seed, t, "signup_date", 30, 1000).cast("int")).cast("string").alias("signup_date"),
-        pick(seed, t, "plan_type", PLANS).alias("plan_type"),
+        pick(seed, t, "plan_type", allowed_values("plan_type")).alias("plan_type"),
         pick(seed, t, "is_active", ACTIVE_WEIGHTS).alias("is_active"),
     )
     return _conform(df, contract_for(contracts, t))
@@ -102,7 +94,7 @@ def generate_product_events(
     df = _ids(spark, rows, partitions).select(
         F.col("id").alias("event_id"),
         uniform_int(seed, t, "customer_id", 1, n_customers).alias("customer_id"),
-        pick(seed, t, "event_type", EVENT_TYPES).alias("event_type"),
+        pick(seed, t, "event_type", allowed_values("event_type")).alias("event_type"),
         days_back_text(seed, t, "event_timestamp", at, 0, 180).alias("event_timestamp"),
         uniform_int(seed, t, "session_duration_seconds", 10, 7200).alias("session_duration_seconds"),
     )
@@ -117,9 +109,9 @@ def generate_support_tickets(
     df = _ids(spark, rows, partitions).select(
         F.col("id").alias("ticket_id"),
         uniform_int(seed, t, "customer_id", 1, n_customers).alias("customer_id"),
-        pick(seed, t, "priority", PRIORITIES).alias("priority"),
-        pick(seed, t, "status", STATUSES).alias("status"),
-        pick(seed, t, "category", CATEGORIES).alias("category"),
+        pick(seed, t, "priority", allowed_values("priority")).alias("priority"),
+        pick(seed, t, "status", allowed_values("status")).alias("status"),
+        pick(seed, t, "category", allowed_values("category")).alias("category"),
         days_back_text(seed, t, "created_at", at, 0, 180).alias("created_at"),
         uniform_int(seed, t, "resolution_hours", 1, 200).alias("resolution_hours"),
     )
@@ -136,7 +128,7 @@ def generate_invoices(
         uniform_int(seed, t, "customer_id", 1, n_customers).alias("customer_id"),
         days_back_text(seed, t, "invoice_date", at, 0, 365).alias("invoice_date"),
         (uniform_int(seed, t, "amount", 10_000, 2_500_000).cast("double") / F.lit(100.0)).alias("amount"),
-        pick(seed, t, "payment_status", PAYMENT_STATUSES).alias("payment_status"),
+        pick(seed, t, "payment_status", allowed_values("payment_status")).alias("payment_status"),
     )
     return _conform(df, contract_for(contracts, t))
 
@@ -177,3 +169,30 @@ def write_sample_dataset(
         path = write_csv(df, f"{raw_root.rstrip('/')}/{name}.csv")
         out.append((name, int(obs.get["rows"]), path))
     return spark.createDataFrame(out, "table_name string, row_count bigint, path string")
+
+
+def land_sample_dataset(
+    spark: SparkSession,
+    contracts,
+    raw_root: str,
+    landed_root: str,
+    sizes: dict[str, int] | None = None,
+    batch_id: str | None = None,
+    seed: int = 42,
+    as_of: dt.datetime | None = None,
+) -> DataFrame:
+    """Generate the four sources, land them from where they were written, and check the landed tables.
+
+    Returns ``table_name``, ``batch_id``, ``row_count`` (of the landed table) and
+    ``checks_passed`` (6 of 6 for a table with rows). With the same seed and
+    ``as_of`` a rerun lands the same rows again.
+    """
+    from tidemark.operators.audit import audit
+    from tidemark.operators.ingest import ingest_all
+
+    batch_id = batch_id or new_batch_id()
+    write_sample_dataset(spark, contracts, raw_root, sizes, seed, as_of)
+    landed = ingest_all(spark, raw_root, landed_root, contracts, batch_id=batch_id)
+    checks = audit(spark, landed_root, contracts, batch_id, list(GENERATORS))
+    passed = checks.groupBy("table_name").agg(F.count_if("passed").cast("int").alias("checks_passed"))
+    return landed.select("table_name", "batch_id", "row_count").join(passed, "table_name")

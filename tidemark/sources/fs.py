@@ -23,6 +23,11 @@ def filesystem(spark: SparkSession, path: str):
     return _path(spark, path).getFileSystem(conf)
 
 
+def path_of_uri(spark: SparkSession, uri: str) -> str:
+    """The path that a file's percent-encoded URI names, as Spark's file metadata reports it."""
+    return _jvm(spark).org.apache.hadoop.fs.Path(_jvm(spark).java.net.URI(uri)).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(filesystem(spark, path).exists(_path(spark, path)))
 
@@ -92,3 +97,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     if not exists(spark, path):
         return []
     return sorted(s.getPath().getName() for s in filesystem(spark, path).listStatus(_path(spark, path)) if s.isDirectory())
+
+
+def files(spark: SparkSession, path: str) -> list[str]:
+    """The paths of the visible files in a folder, sorted; none where it doesn't exist."""
+    if not exists(spark, path):
+        return []
+    found = filesystem(spark, path).listStatus(_path(spark, path))
+    return sorted(s.getPath().toString() for s in found if s.isFile() and s.getPath().getName()[0] not in "._")
+
+
+def copy(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy a small file within a store."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    _jvm(spark).org.apache.hadoop.fs.FileUtil.copy(filesystem(spark, src), _path(spark, src), filesystem(spark, dst), _path(spark, dst), False, conf)
