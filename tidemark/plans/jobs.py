@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.contracts import SOURCES, contracts_from_table
 from tidemark.functions.lineage import new_batch_id, with_batch_id, with_ingested_at
 from tidemark.functions.texttime import utc_date
-from tidemark.operators import billing, conformed, customers, movements, quality, state, support, synthetic, usage
+from tidemark.operators import billing, concurrency, conformed, customers, movements, quality, state, summaries, support, synthetic, usage
 from tidemark.sources.checkpoint import new_folder
 from tidemark.sources.published import read_published
 from tidemark.sources.tables import read_source
@@ -239,6 +239,19 @@ def conformed_tables_refresh(spark, root):
     return conformed.refresh_conformed(spark, sources(spark, root), new_folder(spark, "conformed"))
 
 
+def peak_concurrent_sessions(spark, root):
+    return concurrency.peak_concurrent_sessions(_src(spark, root, "product_events"))
+
+
+def usage_around_tickets(spark, root):
+    return concurrency.usage_around_tickets(_src(spark, root, "product_events"), _src(spark, root, "support_tickets"))
+
+
+def rolling_active_customers(spark, root):
+    store = _merged(spark, _src(spark, root, "product_events"), new_folder(spark, "summaries"), summaries.summarize_arrivals)
+    return summaries.rolling_active_customers(spark, store)
+
+
 def customer_rollup(spark, root):
     return customers.customer_rollup(_src(spark, root, "customers"))
 

@@ -494,7 +494,35 @@ CONFORMED_TABLES_REFRESH_SQL = " UNION ALL ".join(
     [_accounted("customers"), _accounted("product_events", "ASC"), _accounted("support_tickets"), _accounted("invoices")]
 )
 
+PEAK_CONCURRENT_SESSIONS_SQL = f"""WITH {_EVENTS_ONCE},
+s AS (SELECT event_time AS a, event_time + session_duration_seconds * INTERVAL 1 SECOND AS b
+      FROM ev WHERE event_time IS NOT NULL AND session_duration_seconds > 0),
+days AS (SELECT CAST(a AS DATE) AS d, count(*) AS sessions FROM s GROUP BY 1),
+changes AS (SELECT a AS t, 1 AS n FROM s UNION ALL SELECT b, -1 FROM s UNION ALL SELECT CAST(d AS TIMESTAMP), 0 FROM days),
+counts AS (SELECT t, sum(sum(n)) OVER (ORDER BY t) AS running FROM changes GROUP BY t)
+SELECT d AS session_date, sessions, CAST(running AS BIGINT) AS peak_sessions, t AS peak_at
+FROM days JOIN counts ON CAST(t AS DATE) = d
+QUALIFY row_number() OVER (PARTITION BY d ORDER BY running DESC, t) = 1"""
+
+USAGE_AROUND_TICKETS_SQL = f"""WITH {_EVENTS_ONCE}, {_TICKETS_NOW}
+SELECT ticket_id, tk.customer_id, priority, created AS created_at,
+       count(event_id) FILTER (event_time < created) AS events_before,
+       count(event_id) FILTER (event_time >= created) AS events_after
+FROM tk LEFT JOIN ev ON ev.customer_id = tk.customer_id
+  AND event_time >= created - INTERVAL 168 HOUR AND event_time < created + INTERVAL 168 HOUR
+WHERE tk.customer_id IS NOT NULL AND created IS NOT NULL GROUP BY ALL"""
+
+# Exact counts, to which the estimates are compared.
+ROLLING_ACTIVE_CUSTOMERS_SQL = f"""WITH used AS (
+  SELECT DISTINCT CAST({_ts('event_timestamp')} AS DATE) AS d, customer_id FROM product_events
+  WHERE {_ts('event_timestamp')} IS NOT NULL AND customer_id IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series((SELECT min(d) FROM used), (SELECT max(d) FROM used), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT day AS active_date, count(DISTINCT customer_id) FILTER (d > day - 7) AS customers_7d, count(DISTINCT customer_id) AS customers_28d
+FROM days LEFT JOIN used ON d <= day AND d > day - 28 GROUP BY day"""
+
 REFERENCE_SQL = {
+    "peak_concurrent_sessions": PEAK_CONCURRENT_SESSIONS_SQL,
+    "usage_around_tickets": USAGE_AROUND_TICKETS_SQL,
     "revenue_movement_by_month": REVENUE_MOVEMENT_BY_MONTH_SQL,
     "customer_monthly_history": CUSTOMER_MONTHLY_HISTORY_SQL,
     "conformed_tables_refresh": CONFORMED_TABLES_REFRESH_SQL,
