@@ -9,9 +9,13 @@ they stay linked across documents; only the key's holder can undo it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from calendar import isleap
 from collections.abc import Callable
 from datetime import date
+from functools import cache
 from hashlib import blake2b
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,16 +25,17 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
-    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})(?![\w-]|\.\d)",
+    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d?([./-])\d\d?\1\d{4})(?![\w-]|\.\d)",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "secret": r"(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)",
     "number": r"(?<![\w.,+-])(?:"
-    r"\+?\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"  # phones
+    r"\+?\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\(\d{3}\) ?\d{3}-\d{4}|(?:1[ .-])?\d{3}([ .-])\d{3}\2\d{4}"  # phones
+    r"|3[47]\d\d[ -]\d{6}[ -]\d{5}"  # cards of 15 digits
     r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}|\d{3}-\d\d-\d{4}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{9,19}"
     r")(?!\w|[.,-]\d)",
 }
-_ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in PATTERNS.items()).replace(r"([./])\d\d\1", r"(?P<mark>[./])\d\d(?P=mark)"))
+_ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in PATTERNS.items()).replace(r"([./-])\d\d?\1", r"(?P<mark>[./-])\d\d?(?P=mark)").replace(r"([ .-])\d{3}\2", r"(?P<gap>[ .-])\d{3}(?P=gap)"))
 
 
 def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
@@ -86,26 +91,42 @@ def _number(text: str, key: bytes) -> str | None:
         head = str(permute(int(body[:-1]), 10 ** (len(body) - 1), key, "card")).zfill(len(body) - 1)
         new = next(head + d for d in "0123456789" if luhn(head + d))
     else:
-        new = body
-        while new == body or (not plus and len(new) >= 12 and luhn(new)):
+        new = str(permute(int(body), 10 ** len(body), key, "number")).zfill(len(body))
+        # Card numbers are permuted among themselves. The walk past them ends, at the number itself at the latest.
+        while not plus and len(new) >= 12 and luhn(new):
             new = str(permute(int(new), 10 ** len(body), key, "number")).zfill(len(body))
     return _respell(text, lead + new, str.isdecimal)
 
 
+@cache
+def _dates(first: int, second: int, leap: bool) -> list[tuple[str, str]]:
+    """Day and month, in either order, of all days of a year, written with so many digits."""
+    written = lambda n, width: str(n).zfill(2) if width == 2 else str(n) if n < 10 else None
+    days = [date.fromordinal(date(2000 if leap else 2001, 1, 1).toordinal() + i) for i in range(366 if leap else 365)]
+    pairs = {(written(a, first), written(b, second)) for d in days for a, b in ((d.day, d.month), (d.month, d.day))}
+    return sorted(p for p in pairs if None not in p)
+
+
 def _date(text: str, key: bytes) -> str | None:
-    a, b, c = (int(x) for x in re.split(r"\D", text))
-    iso = text[4] == "-"
-    for year, month, day, swap in [(a, b, c, False)] if iso else [(c, b, a, False), (c, a, b, True)]:
+    """Dates are permuted among those written alike: year first, or day and month in either order with as many digits."""
+    first, second, third = re.split(r"\D", text)
+    if len(first) == 4:
         try:
-            place = date(year, month, day).toordinal()
+            place = date(int(first), int(second), int(third)).toordinal()
         except ValueError:
-            continue
-        if FIRST_DAY <= place <= LAST_DAY:
-            new = date.fromordinal(FIRST_DAY + permute(place - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
-            if iso:
-                return new.isoformat()
-            return new.strftime("%m{0}%d{0}%Y" if swap else "%d{0}%m{0}%Y").format(text[2])
-    return None
+            return None
+        if not FIRST_DAY <= place <= LAST_DAY:
+            return None
+        return date.fromordinal(FIRST_DAY + permute(place - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")).isoformat()
+    years = range(1900, 2100)
+    own = lambda year: _dates(len(first), len(second), isleap(year))
+    if int(third) not in years or (first, second) not in own(int(third)):
+        return None
+    starts = list(accumulate((len(own(y)) for y in years), initial=0))
+    place = starts[int(third) - 1900] + own(int(third)).index((first, second))
+    place = permute(place, starts[-1], key, f"date{len(first)}{len(second)}")
+    year = bisect_right(starts, place) - 1
+    return text[len(first)].join([*own(1900 + year)[place - starts[year]], str(1900 + year)])
 
 
 def _ip(text: str, key: bytes) -> str | None:
