@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import re
-from struct import pack
+from operator import attrgetter
+from struct import Struct
 
 import numpy as np
 
 #: A space between two visible characters: no token of either kind of tokenizer reaches across it.
 _GAP = re.compile(r"(?<=\S)(?= \S)")
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_ID = attrgetter("id")
+_PACKED = [Struct(f"<{n}I").pack for n in range(64)]
 
 
 class Encoder(dict):
@@ -41,6 +44,7 @@ class Encoder(dict):
             plain = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
             pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if self.tokenizer.pre_tokenizer else []
             self.spelling[ord(letter)] = "".join(piece for piece, _ in pieces)
+        self.keeps_case = all(self.spelling[c] == chr(c) for c in range(65, 91))
         self.drops_space = '"Lowercase"' in steps and r'[^\\s\\p{L}\\p{N}]+' in steps and '"Removed"' in steps
 
     def __missing__(self, piece: str) -> bytes:
@@ -49,8 +53,9 @@ class Encoder(dict):
         word = piece[1:] if piece[:1] == " " else piece
         if word.isalpha() and (word.isascii() or _LETTERS.fullmatch(word)):
             # One word is one piece for the model too, so the steps before it can be left out.
-            found = [token.id for token in self.tokenize(piece.translate(self.spelling))]
-            ids = pack(f"<{len(found)}I", *found)
+            spelled = piece.replace(" ", self.spelling[32]) if word.isascii() and (self.keeps_case or word.islower()) else piece.translate(self.spelling)
+            found = list(map(_ID, self.tokenize(spelled)))
+            ids = _PACKED[len(found)](*found) if len(found) < 64 else np.array(found, dtype="<u4").tobytes()
         elif len(piece) > 2 and piece[-1] in ".," and _LETTERS.fullmatch(piece[-2]):
             # A last comma or full stop after a letter is a token of its own, and the word before it is often known.
             ids = self[piece[:-1]] + self[piece[-1]]
