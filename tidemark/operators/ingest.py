@@ -80,7 +80,7 @@ def ingest_table(
     try:
         df = stamp(read_raw(spark, raw_root, name, contracts), batch_id, at)
         df, obs = counted(df)
-        replace_table(df, output_path, format=format)
+        replace_table(df, output_path, format=format, batch_id=batch_id)
         rows = int(obs.get["rows"])
     except Exception as exc:
         log.exception("ingest failed table=%s batch_id=%s", name, batch_id)

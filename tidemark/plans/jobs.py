@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.contracts import SOURCES, contracts_from_table
 from tidemark.functions.lineage import new_batch_id, with_batch_id, with_ingested_at
 from tidemark.functions.texttime import utc_date
-from tidemark.operators import billing, concurrency, conformed, customers, movements, quality, state, summaries, support, synthetic, usage
+from tidemark.operators import billing, concurrency, conformed, customers, deidentified, movements, quality, state, summaries, support, synthetic, usage
 from tidemark.sources.checkpoint import new_folder
 from tidemark.sources.published import read_published
 from tidemark.sources.tables import read_source
@@ -252,6 +253,13 @@ def rolling_active_customers(spark, root):
     return summaries.rolling_active_customers(spark, store)
 
 
+def deidentified_dataset_export(spark, root):
+    """The secret is the setting ``spark.tidemark.pseudonymKey``. Without one, a new secret is drawn:
+    pseudonyms then link ids within this export alone."""
+    s, secret = sources(spark, root), spark.conf.get("spark.tidemark.pseudonymKey", None) or secrets.token_hex(32)
+    return deidentified.export_deidentified(spark, *[s[n] for n in SOURCES], new_folder(spark, "export"), secret)
+
+
 def customer_rollup(spark, root):
     return customers.customer_rollup(_src(spark, root, "customers"))
 

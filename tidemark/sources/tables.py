@@ -27,6 +27,8 @@ from tidemark.sources import fs
 
 log = logging.getLogger(__name__)
 
+BATCH = "_batch_id"  # the file in a table's folder that names the batch it came from
+
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw source table stored as ``<root>/<name>.parquet``."""
@@ -60,11 +62,13 @@ def replace_table(
     overwrite_schema: bool = False,
     options: dict | None = None,
     partition_by: list[str] | None = None,
+    batch_id: str | None = None,
 ) -> str:
     """Replace the table at ``path`` with ``df`` in one step; returns ``path``.
 
     A rerun with the same input gives the same rows, never duplicates. The
-    write leaves Spark's ``_SUCCESS`` commit marker in the table folder.
+    write leaves Spark's ``_SUCCESS`` commit marker in the table folder, and
+    ``batch_id`` beside it, by which :func:`versions_of` finds this content later.
     """
     spark = df.sparkSession
     options = dict(options or {})
@@ -89,6 +93,8 @@ def replace_table(
         writer = writer.partitionBy(*partition_by)
     try:
         writer.save(staged)
+        if batch_id is not None:
+            fs.write_text(spark, f"{staged}/{BATCH}", batch_id)
     except Exception:
         fs.delete_own(spark, f"{parent}/_staging/{token}")
         raise
@@ -110,6 +116,40 @@ def replace_table(
     return path
 
 
+def earlier_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders that keep a table's replaced content."""
+    aside = f"{root.rstrip('/')}/_replaced"
+    return [f"{aside}/{folder}" for folder in fs.subfolders(spark, aside) if folder.rpartition("-")[0] == name]
+
+
+def versions_of(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """The folder of each batch whose content a table has or keeps; the current one comes first."""
+    found: dict[str, str] = {}
+    for folder in [f"{root.rstrip('/')}/{name}", *earlier_versions(spark, root, name)]:
+        batch = fs.read_text(spark, f"{folder}/{BATCH}")
+        if batch is not None:
+            found.setdefault(batch, folder)
+    return found
+
+
+def restore_batch(spark: SparkSession, root: str, names, batch_id: str) -> None:
+    """Bring tables back to what a batch left, lineage included.
+
+    A batch that isn't kept for one of the tables raises ``KeyError`` before any
+    table changes. A restore that failed midway can be repeated, as tables that
+    have the batch's content already stay as they are. Replaced content is kept,
+    so a restore can itself be undone.
+    """
+    versions = {name: versions_of(spark, root, name) for name in names}
+    missing = [name for name, found in versions.items() if batch_id not in found]
+    if missing:
+        raise KeyError(f"batch {batch_id!r} is not kept for {', '.join(missing)}")
+    for name, found in versions.items():
+        path = f"{root.rstrip('/')}/{name}"
+        if found[batch_id] != path:
+            replace_table(spark.read.parquet(found[batch_id]), path, overwrite_schema=True, batch_id=batch_id)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], format: str = "parquet") -> str:
     """Overwrite only the partitions present in ``df``; other partitions stay.
 
