@@ -13,7 +13,6 @@ import numpy as np
 _GAP = re.compile(r"(?<=\S)(?= \S)")
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _ID = attrgetter("id")
-_PACKED = [Struct(f"<{n}I").pack for n in range(64)]
 
 
 class Encoder(dict):
@@ -33,6 +32,7 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.limit = limit
+        self.packed = [Struct(f"<{n}I").pack for n in range(64)]  # ids to bytes, by their number
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         steps = json.dumps([spec.get("normalizer"), spec.get("pre_tokenizer")])
@@ -55,7 +55,7 @@ class Encoder(dict):
             # One word is one piece for the model too, so the steps before it can be left out.
             spelled = piece.replace(" ", self.spelling[32]) if word.isascii() and (self.keeps_case or word.islower()) else piece.translate(self.spelling)
             found = list(map(_ID, self.tokenize(spelled)))
-            ids = _PACKED[len(found)](*found) if len(found) < 64 else np.array(found, dtype="<u4").tobytes()
+            ids = self.packed[len(found)](*found) if len(found) < 64 else np.array(found, dtype="<u4").tobytes()
         elif len(piece) > 2 and piece[-1] in ".," and _LETTERS.fullmatch(piece[-2]):
             # A last comma or full stop after a letter is a token of its own, and the word before it is often known.
             ids = self[piece[:-1]] + self[piece[-1]]
