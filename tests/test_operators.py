@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tidemark.contracts import DEFAULT_CONTRACT_DDL, contracts_from_table
+from tidemark.functions.categories import allowed_values
 from tidemark.operators import audit, synthetic
 from tidemark.operators.components import connected_components
 from tidemark.operators.customers import linked_groups
@@ -43,7 +44,7 @@ def test_generator_domains_and_shares(spark, contracts):
     ).first()
     assert tuple(stats) == (1, 1000, 10, 7200, n)
     shares = {r.event_type: r["count"] / n for r in ev.groupBy("event_type").count().collect()}
-    assert set(shares) == set(synthetic.EVENT_TYPES)
+    assert set(shares) == set(allowed_values("event_type"))
     assert all(abs(s - 0.2) < 0.01 for s in shares.values())
     times = ev.select(F.substring("event_timestamp", 12, 15).alias("tod"), F.to_date(F.substring("event_timestamp", 1, 10)).alias("d"))
     assert times.select("tod").distinct().collect()[0][0] == "12:30:00.250000"
