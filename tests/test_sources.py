@@ -191,3 +191,12 @@ def test_replace_table_restores_old_rows_when_the_swap_raises(spark, workdir, mo
     with pytest.raises(OSError, match="went away"):
         replace_table(spark.range(9), path)
     assert spark.read.parquet(path).count() == 5
+
+
+def test_a_local_file_is_replaced_with_its_checksum_and_without_a_session(workdir):
+    for name, text in (("new", "b"), (".new.crc", "sum of b"), ("old", "a"), (".old.crc", "sum of a")):
+        with open(f"{workdir}/{name}", "w") as out:
+            out.write(text)
+    fs.replace_file(None, f"file:{workdir}/new", f"file://{workdir}/old")
+    assert sorted(os.listdir(workdir)) == [".old.crc", "old"]
+    assert [open(f"{workdir}/{name}").read() for name in ("old", ".old.crc")] == ["b", "sum of b"]
