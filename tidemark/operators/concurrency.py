@@ -66,7 +66,7 @@ def usage_around_tickets(events: DataFrame, tickets: DataFrame, hours: int = 168
     moment = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), (F.unix_micros("created_at") + d).alias("t")) for i, d in enumerate((-width, 0, width))]))
     asks = asked.select("customer_id", "ticket_id", moment.alias("m")).select("customer_id", "ticket_id", "m.i", "m.t", F.lit(0.0).alias("n"))
     used = events_once(events).where("customer_id is not null and event_time is not null")
-    used = used.join(asked.select("customer_id").distinct(), "customer_id", "left_semi")
+    # Events are never dealt out by customer alone, as one may have a large share of them.
     used = used.groupBy(F.col("customer_id").cast("long").alias("customer_id"), F.unix_micros("event_time").alias("t")).agg(F.count(F.lit(1)).cast("double").alias("n"))
     # Questions come before events of the same moment, which they don't count.
     rows = asks.unionByName(used.withColumn("i", F.lit(3)), allowMissingColumns=True)
