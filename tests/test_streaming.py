@@ -131,3 +131,18 @@ def test_file_audit_writes_clean_and_quarantined_records(spark, workdir):
     assert sorted(r.event_id for r in spark.read.parquet(f"{landed}/events").collect()) == [1, 2, 3, 10]
     bad = spark.read.parquet(f"{landed}/events_quarantine").collect()
     assert sorted((r.record_no, r.reason) for r in bad) == [(1, "bad_value"), (2, "field_count")]
+
+
+def _tasks_of_stages(spark, query):
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    return [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+
+
+def test_files_of_a_micro_batch_are_found_in_few_tasks(spark, workdir):
+    src = f"{workdir}/in"
+    _deliver(src, [(f"{i}.csv", 1_000 + i, [f"{i},7,login,2026-07-01 10:00:00,30"]) for i in range(60)])
+    query = streams.run_available(streams.ingest_stream(spark, src, SCHEMA, f"{workdir}/landed", f"{workdir}/ck"))
+    assert spark.read.parquet(f"{workdir}/landed").count() == 60
+    tasks = _tasks_of_stages(spark, query)
+    assert tasks and max(tasks) <= 32
