@@ -146,3 +146,15 @@ def test_files_of_a_micro_batch_are_found_in_few_tasks(spark, workdir):
     assert spark.read.parquet(f"{workdir}/landed").count() == 60
     tasks = _tasks_of_stages(spark, query)
     assert tasks and max(tasks) <= 32
+
+
+def test_hourly_counts_keep_their_state_in_few_parts(spark, workdir):
+    src, before = f"{workdir}/in", spark.conf.get("spark.sql.shuffle.partitions")
+    _deliver(src, DROPS)
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        streams.run_available(streams.hourly_counts_stream(spark, src, SCHEMA, f"{workdir}/hourly", f"{workdir}/ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([x for x in os.listdir(f"{workdir}/ck/state/0") if x.isdigit()]) == 8
