@@ -158,3 +158,17 @@ def test_hourly_counts_keep_their_state_in_few_parts(spark, workdir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([x for x in os.listdir(f"{workdir}/ck/state/0") if x.isdigit()]) == 8
+
+
+def test_a_micro_batch_is_read_once(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    rows = spark.range(10).selectExpr("id % 7 AS event_id", "timestamp '2026-07-01 10:00:00' AS _arrived_at", "'a' AS _source_file")
+    landed = streams.land_first_copies(rows.mapInPandas(count, rows.schema), 0, ["event_id"], "event_id", f"{workdir}/events")
+    assert landed.count() == 7
+    assert read.value == 10
