@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tidemark.operators.sequences import sessions
 from tidemark.operators.versions import first_copy
 
 AT = dt.datetime(2026, 7, 1)
@@ -13,3 +14,10 @@ def test_copies_are_combined_after_the_shuffle(spark):
     above, below = once._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
     assert "Aggregate" in above and "Aggregate" not in below
     assert {(r.id, r.v, r.copies) for r in once.collect()} == {(1, "first", 2), (2, None, 1)}
+
+
+def test_sessions_are_cut_in_as_many_parts_as_set(spark):
+    rows = spark.createDataFrame([(1, AT), (1, AT + dt.timedelta(minutes=20)), (1, AT + dt.timedelta(hours=3))], "id long, t timestamp")
+    found = sessions(rows, "id", "t", 1800)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.events for r in found.collect()) == [1, 2]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.versions import dealt_by_key
+
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
@@ -27,7 +29,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds:
     end and the next one's start is small enough.
     """
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    b = df.select(key, ts, time_bucket(F.col(ts), bucket_seconds).alias("_b"))
+    b = dealt_by_key(df.select(key, ts, time_bucket(F.col(ts), bucket_seconds).alias("_b")), key, "_b")
     w_in = Window.partitionBy(key, "_b").orderBy(ts)
     prev = F.lag(ts).over(w_in)
     b = b.withColumn("_start", F.when(prev.isNull() | (F.col(ts) > prev + gap), 1).otherwise(0))
