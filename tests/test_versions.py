@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from tidemark.contracts import KEYS
+from tidemark.operators.quality import duplicate_key_report
 from tidemark.operators.sequences import sessions
 from tidemark.operators.versions import first_copy
 
@@ -21,3 +23,13 @@ def test_sessions_are_cut_in_as_many_parts_as_set(spark):
     found = sessions(rows, "id", "t", 1800)
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.events for r in found.collect()) == [1, 2]
+
+
+def test_duplicate_report_shuffles_each_table_once(spark):
+    rows = [(1, "a", "f", AT), (1, "a", "f", AT), (1, "b", "g", AT), (2, "a", "f", AT)]
+    tables = {n: spark.createDataFrame(rows, f"{k} long, v string, drop_file string, landed_at timestamp") for n, k in KEYS.items()}
+    report = duplicate_key_report(tables)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == len(KEYS)
+    for r in report.collect():
+        assert (r["rows"], r.distinct_keys, r.repeated_keys, r.exact_repeat_rows, r.conflicting_keys) == (4, 2, 1, 1, 1)

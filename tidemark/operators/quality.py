@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tidemark.contracts import KEYS, SOURCES, type_name
 from tidemark.functions.categories import ALLOWED, canonical
 from tidemark.functions.texttime import date_start_utc, parse_time, text_date, utc_date
+from tidemark.operators.versions import dealt_by_key
 
 LINEAGE_IN_SOURCE = ("drop_file", "landed_at")
 BUSINESS_TIME = {
@@ -67,7 +68,8 @@ def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
         df = tables[name]
         key = KEYS[name]
         contract_cols = [c for c in df.columns if c not in LINEAGE_IN_SOURCE]
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        # All three steps group by the key, so one shuffle does for them.
+        distinct_rows = dealt_by_key(df, key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         combos = distinct_rows.groupBy(*contract_cols).agg(
             F.sum("n").alias("n"), F.count(F.lit(1)).alias("full_rows")
         )
