@@ -58,3 +58,14 @@ def test_restore_brings_all_tables_back_or_none(spark, workdir, monkeypatch):
         restore_batch(spark, workdir, ("x", "y-z"), batch)
         assert (count("x"), count("y-z")) == (n, n)
         assert spark.read.parquet(f"{workdir}/x").where(F.col("_batch_id") != batch).count() == 0
+
+
+def test_restore_moves_the_files_that_the_batch_wrote(spark, workdir):
+    files = lambda: sorted(f.rpartition("/")[2] for f in fs.files(spark, f"{workdir}/x"))
+    written = {}
+    for batch in ("b1", "b2"):
+        replace_table(spark.range(4), f"{workdir}/x", batch_id=batch)
+        written[batch] = files()
+    for batch in ("b1", "b2", "b1"):
+        restore_batch(spark, workdir, ("x",), batch)
+        assert files() == written[batch]
