@@ -12,6 +12,7 @@ import numpy as np
 #: A space between two visible characters: no token of either kind of tokenizer reaches across it.
 _GAP = re.compile(r"(?<=\S)(?= \S)")
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")  # an apostrophe can begin a token such as 's
 _ID = attrgetter("id")
 
 
@@ -45,20 +46,23 @@ class Encoder(dict):
             pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if self.tokenizer.pre_tokenizer else []
             self.spelling[ord(letter)] = "".join(piece for piece, _ in pieces)
         self.keeps_case = all(self.spelling[c] == chr(c) for c in range(65, 91))
+        self.lowers = all(self.spelling[c] == chr(c + 32) for c in range(65, 91))
         self.drops_space = '"Lowercase"' in steps and r'[^\\s\\p{L}\\p{N}]+' in steps and '"Removed"' in steps
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
         word = piece[1:] if piece[:1] == " " else piece
-        if word.isalpha() and (word.isascii() or _LETTERS.fullmatch(word)):
+        if self.lowers and word.isalpha() and word.isascii() and not word.islower():
+            ids = self[piece.lower()]  # often known
+        elif word.isalpha() and (word.isascii() or _LETTERS.fullmatch(word)):
             # One word is one piece for the model too, so the steps before it can be left out.
             spelled = piece.replace(" ", self.spelling[32]) if word.isascii() and (self.keeps_case or word.islower()) else piece.translate(self.spelling)
             found = list(map(_ID, self.tokenize(spelled)))
             ids = self.packed[len(found)](*found) if len(found) < 64 else np.array(found, dtype="<u4").tobytes()
-        elif len(piece) > 2 and piece[-1] in ".," and _LETTERS.fullmatch(piece[-2]):
-            # A last comma or full stop after a letter is a token of its own, and the word before it is often known.
-            ids = self[piece[:-1]] + self[piece[-1]]
+        elif (start := piece.rstrip(_MARKS)) != piece and _LETTERS.fullmatch(start[-1:]):
+            # Marks that follow a letter are a token of their own, and the word before them is often known.
+            ids = self[start] + self[piece[len(start) :]]
         else:
             ids = self.whole(piece)
         self[piece] = ids
