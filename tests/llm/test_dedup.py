@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ import numpy as np
 from tidemark.llm.exact_duplicates import build_hash, build_index, exact_duplicates, slots
 from tidemark.llm.near_duplicates import (
     BANDS,
+    COUNTERS,
     Shingler,
     band_keys,
     document_frequencies,
@@ -141,3 +143,13 @@ def test_large_family_of_edited_copies(table):
     assert 1 < len(set(want.tolist())) < 900
     got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
     assert [got[i] for i in range(1000)] == want.tolist()
+
+
+def test_weights_take_little_more_memory_than_their_table():
+    counters = np.random.default_rng(3).integers(0, 500, COUNTERS).astype(np.float32)
+    tracemalloc.start()
+    weights = idf_table(counters, 1000)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights.min() >= 1 and weights.max() <= 2
+    assert most < 2.5 * weights.nbytes

@@ -95,8 +95,11 @@ def idf_table(counters: np.ndarray, documents: int) -> np.ndarray:
     The narrow range keeps the members of a large group of copies alike: their
     common text is frequent, but never counts for less than half of an edit.
     """
-    frequency = np.clip(counters - np.median(counters), 1, max(documents, 1))
-    return (2 - np.log(frequency) / np.log(max(documents, 2))).astype(np.float32)
+    usual, weights = np.median(counters), np.empty(len(counters), dtype=np.float32)
+    for start in range(0, len(counters), SEGMENT):  # by segments, as the driver holds the whole table
+        frequency = np.clip(counters[start : start + SEGMENT] - usual, 1, max(documents, 1))
+        weights[start : start + SEGMENT] = 2 - np.log(frequency) / np.log(max(documents, 2))
+    return weights
 
 
 def weighted(runs: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -267,6 +270,7 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
             F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"), F.min_by("_row", order).alias("_keeper")
         )
     )
+    idf.destroy()  # all that needed it is stored
     return members.join(classes, "_class")
 
 
